@@ -1,0 +1,52 @@
+"""Joins against lookup tables with a size-checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Lookups up to this many rows are shipped to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+# Outcome of earlier checks, by (plan hash, bound): a lookup is checked once.
+_checked: dict[tuple[int, int], bool] = {}
+
+
+def is_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` provably holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap for a real
+    lookup and stops early for a large table.  The answer is remembered per
+    logical plan, so repeated joins against the same lookup check it once.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bounded: bool | None = None
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is proven small.
+
+    ``bounded`` passes a bound already proven upstream (for a frame derived
+    from a checked lookup by filtering or reducing it).  Above the bound the
+    frame is returned unhinted and Spark plans a shuffle join, which AQE may
+    still turn into a broadcast once run-time sizes are known.
+    """
+    if bounded is None:
+        bounded = is_bounded(df, max_rows)
+    return F.broadcast(df) if bounded else df
+
+
+def lookup_join(
+    df: DataFrame,
+    lookup: DataFrame,
+    on: Column | list,
+    how: str = "left",
+    bounded: bool | None = None,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``df`` to a lookup, broadcasting the lookup when it is provably small."""
+    return df.join(bounded_broadcast(lookup, max_rows, bounded), on, how)
