@@ -1,6 +1,6 @@
 """Column expressions shared by the layer models (all JVM-side built-ins)."""
 
-from tidewater.functions.columns import (  # noqa: F401
+from tidewater.functions.columns import (
     add_hours,
     clean_destination,
     destination_token,
@@ -16,3 +16,20 @@ from tidewater.functions.columns import (  # noqa: F401
     utc_date,
     utc_wall_clock,
 )
+
+__all__ = [
+    "add_hours",
+    "clean_destination",
+    "destination_token",
+    "dimension_length",
+    "dimension_width",
+    "eta_parts",
+    "eta_timestamp",
+    "great_circle_km",
+    "knots_to_kmh",
+    "mid_of",
+    "port_axis",
+    "row_id",
+    "utc_date",
+    "utc_wall_clock",
+]

@@ -1,7 +1,22 @@
-"""Relational building blocks: newest row per key, top-k, upserts, joins."""
+"""Relational building blocks: newest row per key, top-k, upserts, joins, checks."""
 
-from tidewater.operators.barrier import keep_where  # noqa: F401
-from tidewater.operators.latest import latest_per_key  # noqa: F401
-from tidewater.operators.lookup import bounded_broadcast, is_bounded, lookup_join  # noqa: F401
-from tidewater.operators.topk import top_k, top_k_with_others  # noqa: F401
-from tidewater.operators.upsert import after_high_water_mark, upsert_by_key  # noqa: F401
+from tidewater.operators.barrier import keep_where
+from tidewater.operators.latest import latest_per_key
+from tidewater.operators.lookup import bounded_broadcast, is_bounded, lookup_join
+from tidewater.operators.quality import TableChecks, quality_report
+from tidewater.operators.topk import top_k, top_k_with_others
+from tidewater.operators.upsert import after_high_water_mark, upsert_by_key
+
+__all__ = [
+    "TableChecks",
+    "after_high_water_mark",
+    "bounded_broadcast",
+    "is_bounded",
+    "keep_where",
+    "latest_per_key",
+    "lookup_join",
+    "quality_report",
+    "top_k",
+    "top_k_with_others",
+    "upsert_by_key",
+]
