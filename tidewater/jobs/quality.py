@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import TableChecks, quality_report
+from tidewater.operators import quality_report
 from tidewater.operators.quality import (
     check_between,
     check_eta_clock,
@@ -14,6 +14,7 @@ from tidewater.operators.quality import (
     check_unique,
 )
 from tidewater.plans.chain import Chain
+from tidewater.plans.refresh import layer_checks
 from tidewater.sources.tables import read_table
 
 # Inclusive plausible ranges of the wide bronze table: column -> (name, low, high).
@@ -69,27 +70,12 @@ def eta_pattern_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad.select("user_id", F.col("eta.estimatedTime").alias("estimated_time"))
 
 
-def layer_checks(chain: Chain, gold: DataFrame | None = None) -> list[TableChecks]:
-    """The assertions every refresh runs before publishing marts."""
-    gold = chain.gold if gold is None else gold
-    return [
-        TableChecks("silver", chain.silver, ("unique_row_id",), ("unique_row_id",)),
-        TableChecks(
-            "stg_destinations", chain.stg_destinations,
-            ("unique_row_id", "destination"), ("unique_row_id",),
-        ),
-        TableChecks(
-            "stg_messages", chain.stg_messages,
-            ("unique_row_id", "extracted_at"), ("unique_row_id",),
-        ),
-        TableChecks("stg_status", chain.stg_status, ("unique_row_id",), ("unique_row_id",)),
-        TableChecks("stg_positions", chain.stg_positions, ("extracted_at",)),
-        TableChecks("stg_ships", chain.stg_ships, ("name",)),
-        TableChecks("ports", chain.ports, ("port_name",)),
-        TableChecks("gold", gold, ("unique_row_id", "user_id"), ("unique_row_id",)),
-    ]
-
-
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every layer assertion with its failure count and verdict."""
-    return quality_report(layer_checks(Chain.from_tables(spark, tables_dir)))
+    chain = Chain.from_tables(spark, tables_dir)
+    tables = {
+        name: getattr(chain, name)
+        for name in ("silver", "stg_destinations", "stg_messages", "stg_status",
+                     "stg_positions", "stg_ships", "ports", "gold")
+    }
+    return quality_report(layer_checks(tables))
