@@ -155,3 +155,37 @@ def incremental_silver(spark: SparkSession, tables_dir: str, split: dt.datetime
     earlier = raw.where(F.col("extracted_at") < F.lit(split))
     silver = refresh.incremental_silver(earlier, raw, Lookups(spark, tables_dir), run_folder(spark, "incremental"))
     return silver.select("unique_row_id", "user_id", "name", "destination_country", "matched_port", "extracted_at")
+
+
+def warehouse_export(
+    spark: SparkSession,
+    tables_dir: str,
+    url: str,
+    raw_table: str = "raw_vessel_records",
+    gold_table: str = "gold",
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read the raw table from a warehouse, build gold, replace gold there.
+
+    The raw table is read in parallel ranges of ``UserID``; lookups come
+    from ``tables_dir``.  Returns gold as read back from the warehouse.
+    """
+    from tidewater.plans.chain import Chain
+    from tidewater.sources.warehouse import read_warehouse, rebuild_structs, write_warehouse
+
+    flat = read_warehouse(spark, url, raw_table, partition_column="UserID", properties=properties)
+    raw = rebuild_structs(flat)
+    gold = Chain(raw, Lookups(spark, tables_dir)).gold
+    write_warehouse(gold, url, gold_table, properties)
+    back = spark.read.jdbc(url, gold_table, properties=dict(properties or {}))
+    return back.select(*[F.col(c).alias(c) for c in gold.columns])
+
+
+def load_snapshot_files(
+    spark: SparkSession, landing: str, target: str, checkpoint: str, generation_id: int = 0
+) -> DataFrame:
+    """Load snapshot files not read before into the raw table; returns the table."""
+    from tidewater.streaming.snapshots import current_records, start_snapshot_load
+
+    _await([start_snapshot_load(spark, landing, target, checkpoint, generation_id)])
+    return current_records(spark, target)
