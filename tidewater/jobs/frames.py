@@ -10,11 +10,11 @@ from tidewater.operators import lookup_join, top_k
 from tidewater.plans import fusion
 from tidewater.plans.gold import MAX_PLAUSIBLE_KNOTS
 from tidewater.sources import frames as fr
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_frames, read_table
 
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ais_frames")
+    return read_frames(spark, tables_dir)
 
 
 def decoded_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ def keyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fr.accepted_messages(_frames(spark, tables_dir))
+    """Accepted messages, parsed once and checkpointed for the fusions that reread them."""
+    return fr.accepted_messages(_frames(spark, tables_dir)).checkpoint()
 
 
 def running_vessel_states(spark: SparkSession, tables_dir: str) -> DataFrame:

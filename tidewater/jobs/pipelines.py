@@ -20,7 +20,7 @@ from tidewater.session import run_folder
 from tidewater.sinks import files
 from tidewater.sources import register
 from tidewater.sources.frames import accepted_messages
-from tidewater.sources.tables import Lookups, read_table
+from tidewater.sources.tables import Lookups, read_frames, read_table
 from tidewater.streaming.fusion import with_typed_state
 from tidewater.streaming.ingest import start_fusion, start_ingest
 
@@ -29,7 +29,7 @@ DEFAULT_SPLIT = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc)
 
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ais_frames")
+    return read_frames(spark, tables_dir)
 
 
 def ingest_landed_frames(spark: SparkSession, tables_dir: str, batch_id: int = 0) -> DataFrame:
@@ -40,7 +40,7 @@ def ingest_landed_frames(spark: SparkSession, tables_dir: str, batch_id: int = 0
 
 def snapshot_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fused states written as snapshot files, then read back."""
-    states = fuse_running(accepted_messages(_frames(spark, tables_dir))).checkpoint()
+    states = fuse_running(accepted_messages(_frames(spark, tables_dir)).checkpoint()).checkpoint()
     path = os.path.join(run_folder(spark, "snapshots"), "snapshots")
     files.write_snapshot_batches(states, path, batch_id=0)
     return files.read_snapshots(spark, path).select("seq", "user_id", "state")
@@ -48,7 +48,8 @@ def snapshot_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_log_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fused states appended to the event log twice as the same batch, read back."""
-    states = fuse_running(accepted_messages(_frames(spark, tables_dir)), keep=["received_at"]).checkpoint()
+    accepted = accepted_messages(_frames(spark, tables_dir)).checkpoint()
+    states = fuse_running(accepted, keep=["received_at"]).checkpoint()
     path = os.path.join(run_folder(spark, "events"), "events")
     files.write_event_log(states, path, batch_id=0)
     files.write_event_log(states, path, batch_id=0)

@@ -1,10 +1,11 @@
 """Decoding, filtering and keying of raw AIS feed frames.
 
 A frame is one JSON text: ``{"MessageType": T, "Message": {T: payload},
-"MetaData": ...}``.  Frames are parsed once into Spark's VARIANT type, and
-the payload is kept as ``map<string, variant>``: explicit nulls, nested
-objects and numbers survive exactly, and unknown keys are carried along.
-Unusable frames are tagged with a reason instead of failing the job.
+"MetaData": ...}``.  Frames are parsed once into Spark's VARIANT type and
+the payload is kept as a VARIANT object: explicit nulls, nested objects and
+numbers survive exactly, unknown keys are carried along, and a field is
+found by binary search over the object's sorted keys.  Unusable frames are
+tagged with a reason instead of failing the job.
 """
 
 from __future__ import annotations
@@ -64,12 +65,13 @@ def decode_frames(frames: DataFrame, value: str = "value") -> DataFrame:
         *others,
         "__valid",
         "message_type",
-        _as_map(F.col("__messages")[F.col("message_type")]).alias("__payload"),
+        F.col("__messages")[F.col("message_type")].alias("__payload"),
     )
+    entries = F.size(_as_map(F.col("__payload")))
     reason = (
         F.when(F.col("__valid").isNull(), F.lit(INVALID_JSON))
         .when(F.col("message_type").isNull(), F.lit(MISSING_TYPE))
-        .when(F.coalesce(F.size("__payload"), F.lit(0)) <= 0, F.lit(MISSING_PAYLOAD))
+        .when(F.coalesce(entries, F.lit(0)) <= 0, F.lit(MISSING_PAYLOAD))
     )
     out = payload.withColumn("reject_reason", reason)
     return out.select(
@@ -80,8 +82,20 @@ def decode_frames(frames: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def field_path(name: str) -> str:
+    """JSON path of a top-level field, bracketed when the name is not a plain word."""
+    if name.isidentifier():
+        return f"$.{name}"
+    return "$['" + name.replace("'", "\\'") + "']"
+
+
+def payload_field(name: str, payload: str = "payload") -> Column:
+    """A payload field as a variant (SQL null when absent)."""
+    return F.try_variant_get(F.col(payload), field_path(name), "variant")
+
+
 def payload_json(df: DataFrame, column: str = "payload") -> DataFrame:
-    """Render a decoded payload map as JSON text."""
+    """Render a decoded payload as JSON text."""
     return df.withColumn(column, F.to_json(F.col(column)))
 
 
@@ -112,8 +126,8 @@ def bounding_box_filter(boxes: Sequence[Sequence[Sequence[float]]] | None = None
     (static data) pass.
     """
     boxes = boxes or [WORLD_BOX]
-    lat = _number(F.col("payload")["Latitude"])
-    lon = _number(F.col("payload")["Longitude"])
+    lat = _number(payload_field("Latitude"))
+    lon = _number(payload_field("Longitude"))
     inside = F.lit(False)
     for (lat_a, lon_a), (lat_b, lon_b) in boxes:
         inside = inside | (
@@ -133,7 +147,7 @@ def filter_bounding_boxes(
 def vessel_key() -> Column:
     """``UserID``, or ``UserIdentifier`` when that is missing, null or 0."""
     def ident(name: str) -> Column:
-        v = F.try_variant_get(F.col("payload")[name], "$", "bigint")
+        v = F.try_variant_get(F.col("payload"), field_path(name), "bigint")
         return F.nullif(v, F.lit(0))
 
     return F.coalesce(ident("UserID"), ident("UserIdentifier"))

@@ -28,6 +28,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A table stored as few large row groups scans in few tasks, and every
+    row-wise step before the first shuffle (JSON parsing of frames) would
+    run in those tasks alone.  A large table stored as many files already
+    scans in many tasks, and then this adds nothing.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed frames, spread so that parsing runs on every core."""
+    return spread(read_table(spark, tables_dir, "ais_frames"))
+
+
 class Lookups:
     """The lookup tables of a warehouse folder, read lazily."""
 
