@@ -128,9 +128,8 @@ def test_high_water_mark(spark):
     incoming = spark.createDataFrame(
         [(t - dt.timedelta(1),), (t,), (t + dt.timedelta(1),)], "ts timestamp"
     )
-    assert [r.ts for r in after_high_water_mark(incoming, existing, "ts").collect()] == [
-        t + dt.timedelta(1)
-    ]
+    kept = [r.ts for r in after_high_water_mark(incoming, existing, "ts").collect()]
+    assert kept == [(t + dt.timedelta(1)).replace(tzinfo=None)]
     empty = spark.createDataFrame([], "ts timestamp")
     assert after_high_water_mark(incoming, empty, "ts").count() == 3
 
