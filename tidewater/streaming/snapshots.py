@@ -25,18 +25,28 @@ def _load_order() -> list[Column]:
         F.col("batch_id").desc(),
         F.col("source_file_modified").desc(),
         F.col("source_file_url").desc(),
+        F.col("line_order").desc(),
         F.col("raw_id").desc(),
     ]
 
 
 def stamp_lineage(batch: DataFrame, generation_id: int) -> DataFrame:
-    """Add load time, generation and a content-derived record id."""
+    """Add load time, generation, a record id and the record's order within its file.
+
+    A file is read by one task in line order, so an increasing id numbers
+    the lines of each file in order; a later line of a file is a later
+    state of its vessel.
+    """
+    line = F.monotonically_increasing_id()
+    with_line = batch.withColumn("line_order", line)
     record = F.to_json(F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS]))
-    return batch.withColumns(
+    return with_line.withColumns(
         {
             "extracted_at": F.current_timestamp(),
             "generation_id": F.lit(generation_id).cast("long"),
-            "raw_id": F.sha2(F.concat_ws("|", F.col("source_file_url"), record), 256),
+            "raw_id": F.sha2(
+                F.concat_ws("|", F.col("source_file_url"), F.col("line_order").cast("string"), record), 256
+            ),
         }
     )
 
