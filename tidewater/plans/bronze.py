@@ -2,7 +2,11 @@
 
 "Latest" means the record with the greatest load time, ties to the greatest
 record id.  Each subject table keeps that record per vessel (per IMO number
-for ships); null keys form one group.
+for ships); null keys form one group.  Messages, status, destinations and
+the wide table are projections of the same newest record per vessel
+(``*_of_latest``), so a refresh that stores that record once derives all
+four without another shuffle; column pruning still narrows the scan when a
+single table is built on its own.
 """
 
 from __future__ import annotations
@@ -28,12 +32,11 @@ def latest_records(raw: DataFrame, key: str = "UserID") -> DataFrame:
 
 def bronze_messages(raw: DataFrame) -> DataFrame:
     """Message-level lineage of each vessel's latest record."""
-    latest = latest_records(
-        raw.select(
-            "UserID", "MessageID", "generation_id", "extracted_at", "Timestamp",
-            "AisVersion", "source_file_url", "raw_id",
-        )
-    )
+    return messages_of_latest(latest_records(raw))
+
+
+def messages_of_latest(latest: DataFrame) -> DataFrame:
+    """``bronze_messages`` from the newest record per vessel."""
     return latest.select(
         F.col("UserID").alias("user_id"),
         F.col("MessageID").alias("message_id"),
@@ -118,11 +121,11 @@ STATUS_FLAGS = [
 
 def bronze_status(raw: DataFrame) -> DataFrame:
     """Navigation status, rate of turn and AIS flags of the latest record."""
-    cols = raw.select(
-        "UserID", "CommunicationState", "NavigationalStatus", "RateOfTurn",
-        *[src for src, _ in STATUS_FLAGS], "extracted_at", "raw_id",
-    )
-    latest = latest_records(cols)
+    return status_of_latest(latest_records(raw))
+
+
+def status_of_latest(latest: DataFrame) -> DataFrame:
+    """``bronze_status`` from the newest record per vessel."""
     return latest.select(
         F.col("UserID").alias("user_id"),
         F.col("CommunicationState").alias("communication_state"),
@@ -140,8 +143,11 @@ def bronze_destinations(raw: DataFrame) -> DataFrame:
     ``estimated_time_arrival`` reads ``Eta.estimatedTime`` as a UTC
     ``yyyy-MM-dd HH:mm:ss`` time; anything else is null.
     """
-    cols = raw.select("UserID", "Destination", "Eta", "extracted_at", "raw_id")
-    latest = latest_records(cols)
+    return destinations_of_latest(latest_records(raw))
+
+
+def destinations_of_latest(latest: DataFrame) -> DataFrame:
+    """``bronze_destinations`` from the newest record per vessel."""
     text = F.col("Eta.estimatedTime")
     parsed = F.try_to_timestamp(
         F.concat(text, F.lit(" UTC")), F.lit("yyyy-MM-dd HH:mm:ss z")
@@ -162,7 +168,11 @@ def bronze_wide(raw: DataFrame) -> DataFrame:
 
     ``Dimension`` is replaced by hull length and width; a row id is added.
     """
-    latest = latest_records(raw)
+    return wide_of_latest(latest_records(raw))
+
+
+def wide_of_latest(latest: DataFrame) -> DataFrame:
+    """``bronze_wide`` from the newest record per vessel."""
     keep = [name for name, _ in LINEAGE_FIELDS] + [
         c for c in PAYLOAD_COLUMNS if c != "Dimension"
     ]

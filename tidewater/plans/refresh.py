@@ -50,11 +50,14 @@ STAGING_NAMES = ("stg_messages", "stg_positions", "stg_ships", "stg_status", "st
 
 def _staging(raw: DataFrame, root: str, as_of: dt.date, result: RefreshResult) -> dict[str, DataFrame]:
     t = result.tables
-    t["bronze_messages"] = store(bronze.bronze_messages(raw), root, "bronze_messages")
+    # One shuffle for the newest record per vessel feeds four bronze tables.
+    latest = store(bronze.latest_records(raw), root, "raw_latest")
+    t["bronze_messages"] = store(bronze.messages_of_latest(latest), root, "bronze_messages")
+    t["bronze_status"] = store(bronze.status_of_latest(latest), root, "bronze_status")
+    t["bronze_destinations"] = store(bronze.destinations_of_latest(latest), root, "bronze_destinations")
+    t["bronze_wide"] = store(bronze.wide_of_latest(latest), root, "bronze_wide")
     t["bronze_positions"] = store(bronze.bronze_positions(raw), root, "bronze_positions")
     t["bronze_ships"] = store(bronze.bronze_ships(raw), root, "bronze_ships")
-    t["bronze_status"] = store(bronze.bronze_status(raw), root, "bronze_status")
-    t["bronze_destinations"] = store(bronze.bronze_destinations(raw), root, "bronze_destinations")
     return {
         "stg_messages": staging.stg_messages(t["bronze_messages"]),
         "stg_positions": staging.stg_positions(t["bronze_positions"]),
