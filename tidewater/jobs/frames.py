@@ -50,13 +50,17 @@ def keyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted messages, parsed once and checkpointed for the fusions that reread them."""
-    return fr.accepted_messages(_frames(spark, tables_dir)).checkpoint()
+    return fr.accepted_messages(_frames(spark, tables_dir))
+
+
+def accepted_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted messages parsed once and checkpointed, for jobs that read them again."""
+    return accepted(spark, tables_dir).checkpoint()
 
 
 def running_vessel_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged vessel state after every accepted message."""
-    return fusion.fuse_running(accepted(spark, tables_dir))
+    return fusion.fuse_running(accepted_stored(spark, tables_dir))
 
 
 def final_vessel_states(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
 
     A table stored as few large row groups scans in few tasks, and every
@@ -39,12 +39,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    # Hashing a key is deterministic on retry without the sort that
+    # round-robin repartitioning needs.
+    return df.repartition(target, key) if key else df.repartition(target)
 
 
 def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed frames, spread so that parsing runs on every core."""
-    return spread(read_table(spark, tables_dir, "ais_frames"))
+    return spread(read_table(spark, tables_dir, "ais_frames"), key="seq")
 
 
 class Lookups:
