@@ -16,6 +16,7 @@ def _lines(spark, lines):
 
 
 def test_register_repair_and_parse(spark):
+    # Made-up register lines: an unquoted and a quoted comma, a blank and a short line.
     lines = _lines(spark, [
         "country_code,location,name,coordinates",
         "XX,ABC,Foo, Bar,0100N 00200E",
@@ -41,6 +42,7 @@ def test_register_repair_and_parse(spark):
 
 def test_lookup_csv_keeps_text(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "codes.csv")
+    # Made-up lookup text with a quoted comma and trailing spaces.
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('country_code,country_name\nNA,Namibia\nUS,"United States, The"\nXY,Trailing  \n')
     got = {r.country_code: r.country_name for r in load_lookup(spark, path, "country_code string, country_name string").collect()}
@@ -68,6 +70,7 @@ def test_snapshot_files_hold_at_most_batch_size(spark):
 
 def test_event_log_replay_adds_nothing(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up fused states of one vessel on two days.
     events = spark.createDataFrame(
         [(1, 5, "PositionReport", '{"UserID":5}', "2024-03-01 10:00:00"),
          (2, 5, "PositionReport", '{"UserID":5}', "2024-03-02 10:00:00")],
