@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import mid_of
-from tidewater.operators import lookup_join, top_k
+from tidewater.operators import keep_where, lookup_join, top_k
 from tidewater.plans import fusion
 from tidewater.plans.gold import MAX_PLAUSIBLE_KNOTS
 from tidewater.sources import frames as fr
@@ -27,7 +27,7 @@ def decoded_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _decoded_ok(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = fr.decode_frames(_frames(spark, tables_dir))
-    return decoded.where(F.col("reject_reason").isNull()).select(
+    return keep_where(decoded, F.col("reject_reason").isNull()).select(
         "seq", "received_at", "message_type", "payload"
     )
 
