@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import mid_of
 from tidewater.operators import keep_where, lookup_join, top_k
+from tidewater.session import stash
 from tidewater.plans import fusion
 from tidewater.plans.gold import MAX_PLAUSIBLE_KNOTS
 from tidewater.sources import frames as fr
@@ -54,8 +55,8 @@ def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accepted_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted messages parsed once and checkpointed, for jobs that read them again."""
-    return accepted(spark, tables_dir).checkpoint()
+    """Accepted messages parsed once and stored, for jobs that read them again."""
+    return stash(accepted(spark, tables_dir), "accepted-messages")
 
 
 def running_vessel_states(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import stash
 from tidewater.plans import refresh
 from tidewater.plans.fusion import fuse_running
 from tidewater.plans.ingest import IngestPaths, ingest_frames
@@ -40,7 +41,8 @@ def ingest_landed_frames(spark: SparkSession, tables_dir: str, batch_id: int = 0
 
 def snapshot_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fused states written as snapshot files, then read back."""
-    states = fuse_running(accepted_messages(_frames(spark, tables_dir)).checkpoint()).checkpoint()
+    accepted = stash(accepted_messages(_frames(spark, tables_dir)), "accepted-messages")
+    states = stash(fuse_running(accepted), "vessel-states")
     path = os.path.join(run_folder(spark, "snapshots"), "snapshots")
     files.write_snapshot_batches(states, path, batch_id=0)
     return files.read_snapshots(spark, path).select("seq", "user_id", "state")
@@ -48,8 +50,8 @@ def snapshot_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_log_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fused states appended to the event log twice as the same batch, read back."""
-    accepted = accepted_messages(_frames(spark, tables_dir)).checkpoint()
-    states = fuse_running(accepted, keep=["received_at"]).checkpoint()
+    accepted = stash(accepted_messages(_frames(spark, tables_dir)), "accepted-messages")
+    states = stash(fuse_running(accepted, keep=["received_at"]), "vessel-states")
     path = os.path.join(run_folder(spark, "events"), "events")
     files.write_event_log(states, path, batch_id=0)
     files.write_event_log(states, path, batch_id=0)

@@ -53,3 +53,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), "tidewater", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stash(df, name: str):
+    """Write ``df`` once as Parquet in a fresh run folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes ``df`` a single
+    time and stores it column by column; later reads prune columns.  Lost
+    executors recompute nothing before the stored copy.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
