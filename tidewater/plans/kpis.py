@@ -157,7 +157,7 @@ def _with_performance(gold: DataFrame, as_of: dt.date) -> DataFrame:
     hours = F.col("distance_to_destination_kilometers") / (
         F.col("speed_over_ground_knots") * F.lit(1.852)
     )
-    start = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    start = F.lit(as_of).cast("timestamp_ntz")
     with_hours = moving.withColumn("estimated_hours_to_destination", hours)
     arrival = add_hours(start, F.col("estimated_hours_to_destination"))
     with_arrival = with_hours.withColumn("estimated_arrival_timestamp", arrival)
