@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidewater.operators import latest_per_key
 from tidewater.plans import gold as gold_plan
 from tidewater.plans import silver as silver_plan
 from tidewater.plans.chain import Chain
@@ -88,11 +86,7 @@ def resolved_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolved = silver_plan.resolve_destination(
         chain.silver_enriched, chain.ports, chain.lookups.country_codes
     )
-    one = latest_per_key(
-        resolved,
-        ["user_id", "unique_row_id"],
-        [F.col("imo_number").asc_nulls_last(), F.col("name").asc_nulls_last()],
-    )
+    one = silver_plan.collapse_matches(resolved)
     return one.select("unique_row_id", "destination_clean", *silver_plan.RESOLVED_COLUMNS)
 
 

@@ -66,12 +66,12 @@ def gold(silver: DataFrame, max_knots: float = MAX_PLAUSIBLE_KNOTS) -> DataFrame
     return gold_projection(drop_speed_outliers(latest, "speed_over_ground", max_knots))
 
 
-def gold_with_eta(silver: DataFrame) -> DataFrame:
-    """Archived gold: latest row per vessel among rows with an ETA, no speed filter.
+def gold_with_eta(silver: DataFrame, key: str = "user_id") -> DataFrame:
+    """Archived gold: latest row per ``key`` among rows with an ETA, no speed filter.
 
-    One row per vessel comes out of the choice, so no output row repeats
-    and no separate de-duplication is needed.
+    With the default key one row per vessel comes out, so no output row
+    repeats; ``key='unique_row_id'`` keeps every load of a vessel (history).
     """
     with_eta = silver.where(F.col("eta_timestamp").isNotNull())
-    latest = latest_per_key(with_eta, ["user_id"], current_order())
+    latest = latest_per_key(with_eta, [key], current_order())
     return gold_projection(latest)

@@ -156,13 +156,7 @@ def resolve_destination(
         on=(F.col("dest_country_guess") == F.col("p2_country_code"))
         & (F.col("dest_loc_guess") == F.col("p2_location_code")),
     )
-    countries = country_codes.select(
-        F.col("country_code").alias("__cc"), F.col("country_name")
-    )
-    name_key = F.col("p1_country_code")
-    if include_fallback:
-        name_key = F.coalesce(F.col("p1_country_code"), F.col("p2_country_code"))
-    with_country = lookup_join(coded, countries, name_key == F.col("__cc"))
+    with_country = with_destination_country(coded, country_codes, include_fallback)
     resolved = with_country.withColumns(
         {
             "destination_country": F.coalesce("p1_country_code", "p2_country_code"),
@@ -175,10 +169,39 @@ def resolve_destination(
             ),
         }
     )
-    helper = [c for c in resolved.columns if c.startswith(("p1_", "p2_"))] + ["__cc"]
+    helper = [c for c in resolved.columns if c.startswith(("p1_", "p2_"))]
     return resolved.drop(*helper)
 
 
+def with_destination_country(
+    df: DataFrame, country_codes: DataFrame, include_fallback: bool = False
+) -> DataFrame:
+    """``country_name`` of the name-matched port's country code, as stored.
+
+    A port found only by its code gets no country name unless
+    ``include_fallback`` lets the code match name its country too.
+    """
+    countries = country_codes.select(F.col("country_code").alias("__cc"), F.col("country_name"))
+    code = F.col("p1_country_code")
+    if include_fallback:
+        code = F.coalesce(F.col("p1_country_code"), F.col("p2_country_code"))
+    return lookup_join(df, countries, code == F.col("__cc")).drop("__cc")
+
+
+def collapse_matches(df: DataFrame, row_id: str = "unique_row_id") -> DataFrame:
+    """One row per row id: the lowest IMO number, then the lowest name.
+
+    Rows sharing a row id belong to one vessel, so partitioning by (vessel,
+    row id) groups them exactly and reuses the partitioning by vessel that
+    the joins upstream already produced.
+    """
+    return latest_per_key(
+        df,
+        ["user_id", row_id],
+        [F.col("imo_number").asc_nulls_last(), F.col("name").asc_nulls_last()],
+    )
+
+
 def with_navigation_status(df: DataFrame, nav_statuses: DataFrame) -> DataFrame:
     """``navigation_status`` is the description of the status code."""
     lookup = nav_statuses.select(
@@ -211,12 +234,7 @@ def silver(
     upstream already partition by vessel, so no extra shuffle is needed.
     """
     resolved = resolve_destination(enriched, ports, country_codes)
-    one = latest_per_key(
-        resolved,
-        ["user_id", "unique_row_id"],
-        [F.col("imo_number").asc_nulls_last(), F.col("name").asc_nulls_last()],
-    )
-    return with_navigation_status(one, nav_statuses).select(*SILVER_COLUMNS)
+    return with_navigation_status(collapse_matches(resolved), nav_statuses).select(*SILVER_COLUMNS)
 
 
 SILVER_COMPLETE_COLUMNS = [
