@@ -152,3 +152,45 @@ def test_unusual_traffic_needs_more_than_ten(spark, vessels, present):
         rows, "user_id long, latitude double, longitude double, speed_over_ground_kmh double, extracted_at timestamp"
     )
     assert (kpi_unusual_traffic_area(gold).count() == 1) is present
+
+
+def test_destination_resolution_rules(spark):
+    from tidewater.plans.silver import build_ports, normalize_destinations, resolve_destination
+
+    # Made-up register: one port known by name, the same name in two countries.
+    ports = build_ports(spark.createDataFrame(
+        [("NL", "RTM", "Rotterdam", "5155N 00430E"), ("AU", "ZZZ", "Twin", None), ("US", "AAA", "Twin", None)],
+        "country_code string, location string, name string, coordinates string",
+    ))
+    countries = spark.createDataFrame([("NL", "Netherlands"), ("AU", "Australia")], "country_code string, country_name string")
+    records = normalize_destinations(spark.createDataFrame(
+        [("a", " rotterdam "), ("b", "NL RTM"), ("c", "NLRTM"), ("d", "twin")],
+        "unique_row_id string, destination string",
+    ))
+    got = {r.unique_row_id: r for r in resolve_destination(records, ports, countries).collect()}
+    assert got["a"].matched_port == "ROTTERDAM" and got["a"].country_name == "Netherlands"
+    assert got["b"].matched_port == "ROTTERDAM" and got["b"].country_name is None
+    assert got["c"].matched_port is None
+    assert got["d"].destination_country == "AU"
+    fallback = {r.unique_row_id: r for r in resolve_destination(records, ports, countries, include_fallback=True).collect()}
+    assert fallback["b"].country_name == "Netherlands"
+    assert abs(got["a"].latitude_destination - (51 + 55 / 60)) < 1e-12
+
+
+def test_archived_gold_can_keep_history(spark):
+    from tidewater.plans.gold import gold_with_eta
+
+    t1 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    t2 = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
+    cols = ("unique_row_id string, user_id long, name string, latitude double, longitude double, "
+            "speed_over_ground double, course_over_ground double, navigation_status string, "
+            "dimension_length int, dimension_width int, eta_timestamp timestamp_ntz, type int, "
+            "imo_number long, vessel_description string, flag_country string, destination_country string, "
+            "country_name string, matched_port string, latitude_destination double, "
+            "longitude_destination double, extracted_at timestamp")
+    eta = dt.datetime(2024, 4, 1)
+    rows = [(f"1_{t}", 1, "A", 0.0, 0.0, 70.0, 0.0, None, 1, 1, eta, 1, 1, "Cargo", None, None, None, None, None, None, t)
+            for t in (t1, t2)]
+    silver = spark.createDataFrame(rows, cols)
+    assert gold_with_eta(silver).count() == 1
+    assert gold_with_eta(silver, key="unique_row_id").count() == 2
