@@ -72,3 +72,11 @@ def records_after_mark(
 def latest_vessel_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest raw record per vessel over all loads so far, every column kept."""
     return latest_records(_raw(spark, tables_dir))
+
+
+def stale_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessels not heard from in the last six hours of the feed, per flag and ship group."""
+    from tidewater.sources.tables import Lookups
+
+    lk = Lookups(spark, tables_dir)
+    return history.stale_vessels(_raw(spark, tables_dir), lk.ship_types, lk.mid_countries)

@@ -70,6 +70,7 @@ QUERY_SQL = {
     "check_coordinate_ranges": "check_coordinate_ranges",
     "check_eta_clock": "check_eta_clock",
     "check_eta_pattern": "check_eta_pattern",
+    "stale_vessels": "stale_vessels",
 }
 
 

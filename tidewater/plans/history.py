@@ -114,3 +114,39 @@ def eta_timestamps(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
             F.col("eta_month"), F.col("eta_day"), F.col("eta_hour"), F.col("eta_minute"), as_of
         ),
     )
+
+
+def stale_vessels(
+    raw: DataFrame, ship_types: DataFrame, mid_countries: DataFrame, max_age_hours: float = 6.0
+) -> DataFrame:
+    """Vessels gone quiet, per flag country and ship group.
+
+    A vessel is stale when its newest record is more than ``max_age_hours``
+    older than the newest load in the table (the feed's high-water mark).
+    Its ship group comes from the newest record that carries a type.  One
+    aggregate per vessel (combined map-side, so a vessel sending a large
+    share of all records costs one partial row per task), broadcast
+    lookups, and a one-row mark.
+    """
+    from tidewater.functions import mid_of
+    from tidewater.operators import lookup_join
+
+    known = raw.where(F.col("UserID").isNotNull())
+    per_vessel = known.groupBy(F.col("UserID").alias("user_id")).agg(
+        F.max("extracted_at").alias("last_seen"),
+        F.max_by("Type", F.when(F.col("Type").isNotNull(), F.col("extracted_at"))).alias("type"),
+    )
+    mark = raw.agg(F.max("extracted_at").alias("__mark"))
+    aged = per_vessel.crossJoin(F.broadcast(mark)).withColumn(
+        "stale",
+        F.col("last_seen") < F.col("__mark") - F.make_dt_interval(secs=F.lit(max_age_hours * 3600.0)),
+    )
+    groups = ship_types.select(F.col("vessel_type").alias("__vt"), F.col("vessel_group"))
+    flags = mid_countries.select(F.col("mid").alias("__mid"), F.col("country").alias("flag_country")).dropDuplicates(["__mid"])
+    labelled = lookup_join(aged, groups, F.col("type") == F.col("__vt"))
+    labelled = lookup_join(labelled.withColumn("__vessel_mid", mid_of("user_id")), flags, F.col("__vessel_mid") == F.col("__mid"))
+    return labelled.groupBy("flag_country", "vessel_group").agg(
+        F.count(F.lit(1)).alias("vessels"),
+        F.count_if("stale").alias("stale_vessels"),
+        F.round(F.count_if("stale") * F.lit(100.0) / F.count(F.lit(1)), 2).alias("stale_percentage"),
+    )
