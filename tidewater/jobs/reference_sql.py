@@ -71,6 +71,7 @@ QUERY_SQL = {
     "check_eta_clock": "check_eta_clock",
     "check_eta_pattern": "check_eta_pattern",
     "stale_vessels": "stale_vessels",
+    "unmatched_destinations": "unmatched_destinations",
 }
 
 

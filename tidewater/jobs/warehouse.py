@@ -112,3 +112,9 @@ def gold_with_eta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived gold: latest row per vessel among rows with an ETA."""
     return gold_plan.gold_with_eta(Chain.from_tables(spark, tables_dir).silver)
 
+
+
+def unmatched_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current destination texts no register port matches, with vessel counts."""
+    chain = Chain.from_tables(spark, tables_dir)
+    return silver_plan.unmatched_destinations(chain.silver_enriched, chain.ports)

@@ -307,3 +307,32 @@ def silver_complete(
             "longitude_destination"
         ),
     )
+
+
+def unmatched_destinations(enriched: DataFrame, ports: DataFrame) -> DataFrame:
+    """Cleaned destination texts that match no register port by name or by code.
+
+    Counts distinct vessels and records per text, for curating the register
+    or the destination cleaning.  Empty and missing destinations are left
+    out.  Uses the same reduced register as ``resolve_destination``, so the
+    joins never fan out.
+    """
+    small = is_bounded(ports)
+    by_name = _first_port(ports, ["port_name"], "p1")
+    by_code = _first_port(ports, ["country_code", "location_code"], "p2")
+    named = enriched.where(
+        F.col("destination_clean").isNotNull() & (F.col("destination_clean") != F.lit(""))
+    ).select("user_id", "unique_row_id", "destination_clean", "dest_country_guess", "dest_loc_guess")
+    named = lookup_join(named, by_name.select("p1_port_name"), F.col("destination_clean") == F.col("p1_port_name"), bounded=small)
+    coded = lookup_join(
+        named,
+        by_code.select("p2_country_code", "p2_location_code"),
+        (F.col("dest_country_guess") == F.col("p2_country_code"))
+        & (F.col("dest_loc_guess") == F.col("p2_location_code")),
+        bounded=small,
+    )
+    missing = coded.where(F.col("p1_port_name").isNull() & F.col("p2_country_code").isNull())
+    return missing.groupBy("destination_clean").agg(
+        F.count_distinct("user_id").alias("vessels"),
+        F.count_distinct("unique_row_id").alias("records"),
+    )
