@@ -78,3 +78,26 @@ def test_latest_is_last_running_state(spark, tables):
         seq, state = last[r.user_id]
         assert r.last_seq == seq and r.messages == counts[r.user_id]
         assert _close(json.loads(r.state), state)
+
+
+def test_reporting_gaps_match(spark, tables):
+    import datetime as dt
+
+    t = pq.read_table(os.path.join(tables, "ais_frames.parquet"), columns=["seq", "received_at", "value"])
+    received = dict(zip(t.column("seq").to_pylist(), t.column("received_at").to_pylist()))
+    want = fuse(zip(t.column("seq").to_pylist(), t.column("value").to_pylist()))
+    per_vessel = {}
+    for seq in sorted(want):
+        per_vessel.setdefault(want[seq][0], []).append(received[seq])
+    for chunk in (1 << 20, 5):
+        msgs = accepted_messages(spark.read.parquet(os.path.join(tables, "ais_frames.parquet")))
+        got = {r.user_id: r for r in fusion.reporting_gaps(msgs, chunk_width=chunk).collect()}
+        assert got.keys() == per_vessel.keys()
+        for vessel, times in per_vessel.items():
+            gaps = [(b - a) / dt.timedelta(seconds=1) for a, b in zip(times, times[1:])]
+            r = got[vessel]
+            assert r.messages == len(times) and r.gaps == len(gaps)
+            assert r.out_of_order == sum(1 for g in gaps if g < 0)
+            if gaps:
+                assert abs(r.max_gap_seconds - max(gaps)) < 1e-6
+                assert abs(r.mean_gap_seconds - sum(gaps) / len(gaps)) < 1e-6

@@ -96,3 +96,8 @@ def fastest_flags(
         )
     )
     return top_k(per_flag, [F.col("avg_speed_knots").desc(), F.col("flag_country").asc()], k)
+
+
+def vessel_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between consecutive accepted messages per vessel, to spot silent vessels."""
+    return fusion.reporting_gaps(accepted(spark, tables_dir))
