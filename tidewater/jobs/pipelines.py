@@ -13,17 +13,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import stash
 from tidewater.plans import refresh
+from tidewater.plans.chain import Chain
 from tidewater.plans.fusion import fuse_running
 from tidewater.plans.ingest import IngestPaths, ingest_frames
-from tidewater.session import run_folder
+from tidewater.plans.silver import build_ports
+from tidewater.session import run_folder, stash
 from tidewater.sinks import files
 from tidewater.sources import register
 from tidewater.sources.frames import accepted_messages
 from tidewater.sources.tables import Lookups, read_frames, read_table
+from tidewater.sources.warehouse import read_warehouse, rebuild_structs, write_warehouse
 from tidewater.streaming.fusion import with_typed_state
 from tidewater.streaming.ingest import start_fusion, start_ingest
+from tidewater.streaming.snapshots import current_records, start_snapshot_load
 
 # Load time splitting the raw table into a first and a second incremental run.
 DEFAULT_SPLIT = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc)
@@ -118,8 +121,6 @@ def register_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_ports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ports table built from the raw register text, with audit and rejects written."""
-    from tidewater.plans.silver import build_ports
-
     lines = read_table(spark, tables_dir, "port_code_lines")
     root = run_folder(spark, "register")
     register.audit_field_counts(lines).write.mode("overwrite").parquet(os.path.join(root, "audit"))
@@ -143,8 +144,6 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the twelve current marts from a stored gold; one row per mart."""
-    from tidewater.plans.chain import Chain
-
     root = run_folder(spark, "publish")
     gold = refresh.store(Chain.from_tables(spark, tables_dir).gold, root, "gold")
     names = refresh.publish_marts(gold, refresh.DEFAULT_AS_OF, "table", root)
@@ -173,9 +172,6 @@ def warehouse_export(
     The raw table is read in parallel ranges of ``UserID``; lookups come
     from ``tables_dir``.  Returns gold as read back from the warehouse.
     """
-    from tidewater.plans.chain import Chain
-    from tidewater.sources.warehouse import read_warehouse, rebuild_structs, write_warehouse
-
     flat = read_warehouse(spark, url, raw_table, partition_column="UserID", properties=properties)
     raw = rebuild_structs(flat)
     gold = Chain(raw, Lookups(spark, tables_dir)).gold
@@ -188,7 +184,5 @@ def load_snapshot_files(
     spark: SparkSession, landing: str, target: str, checkpoint: str, generation_id: int = 0
 ) -> DataFrame:
     """Load snapshot files not read before into the raw table; returns the table."""
-    from tidewater.streaming.snapshots import current_records, start_snapshot_load
-
     _await([start_snapshot_load(spark, landing, target, checkpoint, generation_id)])
     return current_records(spark, target)

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions import eta_parts, eta_timestamp, utc_date
-from tidewater.operators import latest_per_key
+from tidewater.functions import eta_parts, eta_timestamp, mid_of, utc_date
+from tidewater.operators import latest_per_key, lookup_join
 from tidewater.plans.kpis import grid_index, null_profile
 from tidewater.plans.staging import DEFAULT_AS_OF
 from tidewater.schemas import PAYLOAD_COLUMNS
@@ -128,9 +128,6 @@ def stale_vessels(
     share of all records costs one partial row per task), broadcast
     lookups, and a one-row mark.
     """
-    from tidewater.functions import mid_of
-    from tidewater.operators import lookup_join
-
     known = raw.where(F.col("UserID").isNotNull())
     per_vessel = known.groupBy(F.col("UserID").alias("user_id")).agg(
         F.max("extracted_at").alias("last_seen"),
