@@ -101,3 +101,39 @@ def test_reporting_gaps_match(spark, tables):
             if gaps:
                 assert abs(r.max_gap_seconds - max(gaps)) < 1e-6
                 assert abs(r.mean_gap_seconds - sum(gaps) / len(gaps)) < 1e-6
+
+
+def test_fusion_edge_cases(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up feed frames for one vessel plus unusable ones.
+    values = [
+        '{"MessageType":"PositionReport","Message":{"PositionReport":{"UserID":9,"Sog":5,"Dimension":{"A":1,"B":2}}}}',
+        '{"MessageType":"PositionReport","Message":{"PositionReport":{"UserID":9,"Cog":3}}}',
+        '{"MessageType":"PositionReport","Message":{"PositionReport":{"UserID":9,"Sog":null,"Dimension":{"A":4}}}}',
+        '{"MessageType":"ShipStaticData","Message":{"ShipStaticData":{"UserID":0,"UserIdentifier":7,"Name":"X"}}}',
+        '{"MessageType":"PositionReport","Message":{"PositionReport":{"UserID":"None","Sog":1}}}',
+        '{"MessageType":"PositionReport","Message":{"PositionReport":{}}}',
+        '{"MessageType":"PositionReport","Message":{"Posi',
+        '{"error":"subscription"}',
+        '{"MessageType":"LongRangeAisBroadcastMessage","Message":{"LongRangeAisBroadcastMessage":{"UserID":5}}}',
+        '{"MessageType":"PositionReport","Message":{"PositionReport":{"UserID":8,"Latitude":91,"Longitude":1}}}',
+    ]
+    frames_df = spark.createDataFrame(
+        [(i + 1, t0, v) for i, v in enumerate(values)], "seq long, received_at timestamp, value string"
+    )
+    from tidewater.sources.frames import classify_frames
+
+    reasons = {r.seq: r.reject_reason for r in classify_frames(frames_df).collect()}
+    assert [reasons[i] for i in range(1, 11)] == [
+        None, None, None, None, "missing_key", "missing_payload", "invalid_json",
+        "missing_type", "dropped_type", "outside_boxes",
+    ]
+    states = {r.seq: r for r in fusion.fuse_running(accepted_messages(frames_df)).collect()}
+    assert [states[s].sog for s in (1, 2, 3)] == [5.0, 5.0, None]
+    assert json.loads(states[3].state)["Dimension"] == {"A": 4}
+    assert "Sog" in json.loads(states[3].state) and json.loads(states[3].state)["Cog"] == 3
+    assert states[4].user_id == 7 and json.loads(states[4].state)["UserID"] == 7
+    latest = {r.user_id: r for r in fusion.fuse_latest(accepted_messages(frames_df)).collect()}
+    assert latest[9].messages == 3 and latest[9].last_seq == 3 and latest[9].sog is None
