@@ -194,3 +194,45 @@ def test_archived_gold_can_keep_history(spark):
     silver = spark.createDataFrame(rows, cols)
     assert gold_with_eta(silver).count() == 1
     assert gold_with_eta(silver, key="unique_row_id").count() == 2
+
+
+SILVER_DDL = (
+    "unique_row_id string, user_id long, name string, latitude double, longitude double, "
+    "speed_over_ground double, course_over_ground double, navigation_status string, "
+    "dimension_length int, dimension_width int, eta_timestamp timestamp_ntz, type int, "
+    "imo_number long, vessel_description string, flag_country string, destination_country string, "
+    "country_name string, matched_port string, latitude_destination double, "
+    "longitude_destination double, extracted_at timestamp"
+)
+
+
+def test_gold_drops_implausible_latest_speed(spark):
+    from tidewater.plans.gold import gold
+
+    old = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    new = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
+
+    def row(vessel, speed, when):
+        return (f"{vessel}_{when}", vessel, None, 0.0, 0.0, speed, 0.0, None, 0, 0, None, None,
+                None, None, None, None, None, None, None, None, when)
+
+    # Made-up vessels: the newest speed decides, an older valid row never stands in.
+    silver = spark.createDataFrame(
+        [row(1, 57.9, new), row(2, 58.0, new), row(2, 10.0, old), row(3, None, new), row(3, 10.0, old)],
+        SILVER_DDL,
+    )
+    assert sorted(r.user_id for r in gold(silver).collect()) == [1]
+
+
+def test_performance_example(spark):
+    from tidewater.plans.kpis import kpi_performance
+
+    gold_rows = spark.createDataFrame(
+        [("r1", None, None, dt.date(2024, 6, 18), 463.0, 10.0, 18.52)],
+        "unique_row_id string, destination_country string, vessel_description string, eta_date date, "
+        "distance_to_destination_kilometers double, speed_over_ground_knots double, speed_over_ground_kmh double",
+    )
+    r = kpi_performance(gold_rows, dt.date(2024, 6, 15)).first()
+    assert abs(r.estimated_hours_to_destination - 25.0) < 1e-9
+    assert r.estimated_arrival_timestamp == dt.datetime(2024, 6, 16, 1, 0)
+    assert r.eta_vs_estimated_days_diff == 2
