@@ -13,8 +13,10 @@ from tidewater.plans.kpis import grid_index, null_profile
 from tidewater.plans.staging import DEFAULT_AS_OF
 from tidewater.schemas import PAYLOAD_COLUMNS
 
-# Relative standard error of the approximate distinct count per cell.
-DEFAULT_RSD = 0.02
+# Relative standard error of the approximate distinct count per cell.  The
+# sketch is dense: 2048 six-bit registers (about 1.5 KB) per (day, cell)
+# group at this setting, four times less than at 0.02.
+DEFAULT_RSD = 0.03
 
 
 def daily_vessel_state(raw: DataFrame) -> DataFrame:
