@@ -71,7 +71,7 @@ def eta_pattern_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every layer assertion with its failure count and verdict."""
+    """Every layer assertion with its failure count and whether it passed."""
     chain = Chain.from_tables(spark, tables_dir)
     tables = {
         name: getattr(chain, name)
