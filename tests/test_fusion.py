@@ -137,3 +137,12 @@ def test_fusion_edge_cases(spark):
     assert states[4].user_id == 7 and json.loads(states[4].state)["UserID"] == 7
     latest = {r.user_id: r for r in fusion.fuse_latest(accepted_messages(frames_df)).collect()}
     assert latest[9].messages == 3 and latest[9].last_seq == 3 and latest[9].sog is None
+
+
+def test_latest_field_values_match_full_fusion(spark, tables):
+    msgs = accepted_messages(spark.read.parquet(os.path.join(tables, "ais_frames.parquet")))
+    full = {r.user_id: (r.sog, r.name, r.imo_number) for r in fusion.fuse_latest(msgs).collect()}
+    few = fusion.latest_field_values(
+        msgs, {"sog": ("Sog", "double"), "name": ("Name", "string"), "imo_number": ("ImoNumber", "bigint")}
+    )
+    assert {r.user_id: (r.sog, r.name, r.imo_number) for r in few.collect()} == full

@@ -74,10 +74,11 @@ def fastest_flags(
 ) -> DataFrame:
     """Flag states whose current fleets are fastest, straight from the feed.
 
-    Fuses the frames into the final state per vessel, maps its MMSI to a
-    flag, drops implausible or missing speeds and ranks flags by mean speed.
+    Takes each vessel's final fused speed, maps its MMSI to a flag, drops
+    implausible or missing speeds and ranks flags by mean speed.  Only the
+    speed field is fused, in one aggregate per vessel.
     """
-    states = fusion.fuse_latest(accepted(spark, tables_dir))
+    states = fusion.latest_field_values(accepted(spark, tables_dir), {"sog": ("Sog", "double")})
     flags = read_table(spark, tables_dir, "mid_countries").select(
         F.col("mid").alias("__mid"), F.col("country").alias("flag_country")
     ).dropDuplicates(["__mid"])
