@@ -166,7 +166,7 @@ class LanguageModel:
         mass[:CLASSES][np.diff(vocabulary.edges) == 0] = 0
         self.out = {
             "classes": np.zeros((2 * CLASSES, units), "f4"),
-            "class_bias": np.log(mass + 0.1).astype("f4")[:, None],
+            "class_bias": np.log(np.maximum(mass, 1e-9)).astype("f4")[:, None],
             "words": np.zeros((own, units), "f4"),
             "word_bias": np.log(vocabulary.counts[:own] + 0.1).astype("f4")[:, None],
         }

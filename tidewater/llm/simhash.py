@@ -151,9 +151,13 @@ def link_entries(bits: np.ndarray, bucket: np.ndarray, distance: int) -> tuple[n
 
 
 def _cuts(free: list[int], groups: int) -> list[int]:
-    """The bit positions ``free`` cut into ``groups`` masks, as signed 64-bit integers."""
-    masks = [sum(1 << int(i) for i in part) for part in np.array_split(np.array(free), groups)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+    """The bit positions ``free`` cut into ``groups`` masks."""
+    return [sum(1 << int(i) for i in part) for part in np.array_split(np.array(free), groups)]
+
+
+def _signed(mask: int) -> int:
+    """64 bits as the signed integer that Spark stores."""
+    return mask - (1 << 64) if mask >> 63 else mask
 
 
 def near_fingerprints(entries: DataFrame, distance: int, most: int = 10_000) -> DataFrame:
@@ -167,7 +171,7 @@ def near_fingerprints(entries: DataFrame, distance: int, most: int = 10_000) ->
     def keyed(rows: DataFrame, fixed: int) -> DataFrame:
         """A row for each group of the bits outside ``fixed``, with the bits of both as its bucket."""
         free = [i for i in range(64) if not fixed >> i & 1]
-        kinds = [F.struct(F.lit(m | fixed_signed).alias("mask")) for m in _cuts(free, groups) for fixed_signed in [fixed - (1 << 64) if fixed >> 63 else fixed]]
+        kinds = [F.struct(F.lit(_signed(m | fixed)).alias("mask")) for m in _cuts(free, groups)]
         return rows.select("fp", F.explode(F.array(*kinds)).alias("k")).select(
             "fp", "k.mask", F.col("fp").bitwiseAND(F.col("k.mask")).alias("shared")
         )
@@ -179,7 +183,7 @@ def near_fingerprints(entries: DataFrame, distance: int, most: int = 10_000) ->
         if not masks:
             found.append(level)
             break
-        found.append(level.join(crowded, ["mask", "shared"], "left_anti"))
+        found.append(level.join(crowded, ["mask", "shared"], "left_anti").select("fp", "mask", "shared"))
         full = level.join(crowded, ["mask", "shared"], "left_semi")
         level = reduce(
             DataFrame.unionAll, [keyed(full.where(F.col("mask") == m), m % (1 << 64)) for m in masks]
