@@ -5,10 +5,12 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import classify, fuse
 from tidewater.jobs import frames
 from tidewater.plans import fusion
+from tidewater.plans.fusion import fuse_running
 from tidewater.sources.frames import accepted_messages
 
 
@@ -146,3 +148,14 @@ def test_latest_field_values_match_full_fusion(spark, tables):
         msgs, {"sog": ("Sog", "double"), "name": ("Name", "string"), "imo_number": ("ImoNumber", "bigint")}
     )
     assert {r.user_id: (r.sog, r.name, r.imo_number) for r in few.collect()} == full
+
+
+def test_fields_that_differ_only_in_case_stay_apart(spark):
+    # Messages made up for the test.
+    payloads = ['{"Sog": 1, "sog": 2}', '{"sog": null}', '{"Sog": 3}', '{}']
+    rows = spark.createDataFrame([(i, 5, "P", p) for i, p in enumerate(payloads)], "seq bigint, user_id bigint, message_type string, p string")
+    fused = fuse_running(rows.select("seq", "user_id", "message_type", F.parse_json("p").alias("payload")))
+    assert [json.loads(r.state) for r in fused.orderBy("seq").collect()] == [
+        {"UserID": 5, "Sog": 1, "sog": 2}, {"UserID": 5, "Sog": 1, "sog": None},
+        {"UserID": 5, "Sog": 3, "sog": None}, {"UserID": 5, "Sog": 3, "sog": None},
+    ]
