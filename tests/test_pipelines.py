@@ -5,8 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import duckdb_over
-from tidewater.jobs import history, pipelines, quality, warehouse
+from tidewater.jobs import history, kpis, pipelines, quality, warehouse
 from tidewater.jobs.reference_sql import reference_query
+from tidewater.plans import refresh
+from tidewater.session import run_folder
+from tidewater.sources.tables import Lookups, read_table
 
 
 def _rows(df, cols):
@@ -28,13 +31,23 @@ def test_warehouse_refresh_returns_gold(spark, sf_dir):
     want = warehouse.gold_current_state(spark, sf_dir)
     cols = ["unique_row_id", "user_id", "name", "port_name", "eta_date", "navigation_status"]
     assert _rows(got, cols) == _rows(want, cols)
-    for mart in ("kpi_avg_speed_country", "kpi_vessel_flag_country", "kpi_data_quality_nulls"):
-        assert spark.table(mart).count() > 0
+
+
+def test_any_failed_check_stops_the_marts(spark, sf_dir):
+    raw, lookups = read_table(spark, sf_dir, "raw_vessel_records"), Lookups(spark, sf_dir)
+    blocked = refresh.full_refresh(raw, lookups, run_folder(spark, "blocked"))
+    assert {r[0] for r in blocked.failed_checks} == {"silver", "stg_messages", "stg_status"}
+    assert blocked.published == [] and blocked.tables["gold"].count() > 0
+    clean = refresh.full_refresh(raw.where("UserID IS NOT NULL"), lookups, run_folder(spark, "clean"))
+    assert clean.failed_checks == [] and len(clean.published) == 12
+    assert spark.table("kpi_avg_speed_country").count() > 0
 
 
 def test_publish_lists_twelve_marts(spark, sf_dir):
-    rows = pipelines.publish_kpis(spark, sf_dir).collect()
-    assert len(rows) == 12 and all(r.row_count >= 0 for r in rows)
+    spark.range(3).createOrReplaceTempView("kpi_performance")  # a view must not hide the table
+    rows = {r.mart_name: r.row_count for r in pipelines.publish_kpis(spark, sf_dir).collect()}
+    assert len(rows) == 12 and rows["kpi_avg_speed_country"] == 10
+    assert rows["kpi_performance"] == kpis.kpi_performance(spark, sf_dir).count()
 
 
 def test_quality_gate_counts(spark, sf_dir):

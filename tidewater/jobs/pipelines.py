@@ -20,11 +20,12 @@ from tidewater.plans.ingest import IngestPaths, ingest_frames
 from tidewater.plans.silver import build_ports
 from tidewater.session import run_folder, stash
 from tidewater.sinks import files
+from tidewater.sinks.publish import table_name
 from tidewater.sources import register
 from tidewater.sources.frames import accepted_messages
 from tidewater.sources.tables import Lookups, read_frames, read_table
 from tidewater.sources.warehouse import read_warehouse, rebuild_structs, write_warehouse
-from tidewater.streaming.fusion import with_typed_state
+from tidewater.streaming.fusion import FusionStore, with_typed_state
 from tidewater.streaming.ingest import start_fusion, start_ingest
 from tidewater.streaming.snapshots import current_records, start_snapshot_load
 
@@ -91,7 +92,7 @@ def stream_vessel_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, cp = os.path.join(root, "states"), os.path.join(root, "checkpoint")
     for _ in range(2):
         _await([start_fusion(spark, landing, out, cp, max_files_per_trigger=1, file_glob=glob)])
-    return with_typed_state(spark.read.parquet(out))
+    return with_typed_state(FusionStore(spark, out).current())
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +148,7 @@ def publish_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "publish")
     gold = refresh.store(Chain.from_tables(spark, tables_dir).gold, root, "gold")
     names = refresh.publish_marts(gold, refresh.DEFAULT_AS_OF, "table", root)
-    rows = [(n, "table", spark.table(n).count()) for n in names]
+    rows = [(n, "table", spark.table(table_name(spark, n)).count()) for n in names]
     return spark.createDataFrame(rows, "mart_name string, kind string, row_count bigint")
 
 

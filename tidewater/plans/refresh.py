@@ -105,13 +105,12 @@ def full_refresh(
     lookups: Lookups,
     root: str,
     as_of: dt.date = DEFAULT_AS_OF,
-    gate_tables: tuple[str, ...] = ("gold",),
     mart_kind: str = "view",
 ) -> RefreshResult:
     """Raw table to bronze, staging, silver, gold, checks and marts.
 
-    Checks of every layer are reported; a failure in one of ``gate_tables``
-    (the tables the marts read) stops mart publication.
+    Checks of every layer are reported, and any failure stops the marts from
+    being published.
     """
     result = RefreshResult()
     t = result.tables
@@ -127,7 +126,7 @@ def full_refresh(
     result.checks = store(report, root, "quality_report")
     failed = result.checks.where(~F.col("passed")).collect()
     result.failed_checks = [(r.table_name, r.column_name, r.check_name, r.failures) for r in failed]
-    if not any(r[0] in gate_tables for r in result.failed_checks):
+    if not result.failed_checks:
         result.published = publish_marts(t["gold"], as_of, mart_kind, root)
     return result
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def table_name(spark: SparkSession, name: str) -> str:
+    """The full name of a stored table, which no temporary view can hide."""
+    return f"spark_catalog.{spark.catalog.currentDatabase()}.{name}"
 
 
 def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
@@ -19,7 +24,8 @@ def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = Non
         writer = df.write.mode("overwrite").format("parquet")
         if path:
             writer = writer.option("path", path)
-        writer.saveAsTable(name)
+        writer.saveAsTable(table_name(spark, name))
+        return spark.table(table_name(spark, name))
     else:
         raise ValueError(f"unknown publication kind {kind!r}")
     return spark.table(name)
