@@ -1,6 +1,7 @@
 """Edge cases of the derivations and operators, on small rows built here."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from tidewater.functions import eta_timestamp, great_circle_km, port_axis, row_i
 from tidewater.operators import after_high_water_mark, upsert_by_key
 from tidewater.plans import bronze
 from tidewater.plans.kpis import grid_index, kpi_data_quality_nulls, kpi_unusual_traffic_area
+from tidewater.plans.staging import stg_joins
 from tidewater.schemas import RAW_SCHEMA
+from tidewater.sources import register
 
 
 def _raw(spark, rows):
@@ -236,3 +239,41 @@ def test_performance_example(spark):
     assert abs(r.estimated_hours_to_destination - 25.0) < 1e-9
     assert r.estimated_arrival_timestamp == dt.datetime(2024, 6, 16, 1, 0)
     assert r.eta_vs_estimated_days_diff == 2
+
+
+def test_vessel_record_is_joined_from_its_parts(spark):
+    """Made-up parts of two vessels, one without any, and of messages without a vessel."""
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
+    def table(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    joined = stg_joins(
+        table([("a", 1, 244, t), ("b", 2, 211, t), (None, None, None, t)], "unique_row_id string, user_id bigint, mid int, extracted_at timestamp"),
+        table([(1, 51.0, 4.0, 9.5, 80.0), (None, 1.0, 1.0, 1.0, 1.0)], "user_id bigint, latitude double, longitude double, speed_over_ground double, course_over_ground double"),
+        table([(1, "ANNA", 90, 12, 70, 111), (1, "ANNA", 90, 12, 70, 222)], "user_id bigint, name string, dimension_length int, dimension_width int, type int, imo_number bigint"),
+        table([(1, 5), (None, 3)], "user_id bigint, navigational_status int"),
+        table([(1, "NL RTM", None, 3, 2, 10, 30, t)], "user_id bigint, destination string, eta string, eta_month int, eta_day int, eta_hour int, eta_minute int, eta_timestamp timestamp"),
+    )
+    columns = ["unique_row_id", "mid", "latitude", "name", "imo_number", "navigational_status", "destination"]
+    assert sorted((tuple(r[c] for c in columns) for r in joined.collect()), key=str) == [
+        ("a", 244, 51.0, "ANNA", 111, 5, "NL RTM"),
+        ("a", 244, 51.0, "ANNA", 222, 5, "NL RTM"),
+        ("b", 211, None, None, None, None, None),
+        (None, None, None, None, None, None, None),
+    ]
+
+
+def test_register_keeps_padding_and_empty_names(spark):
+    """Register lines made up for the test."""
+    lines = spark.createDataFrame(
+        [(1, "country,location,name,coordinates"), (2, "NL,ZZZ,  Zell South ,"), (3, "NL,YYY,,5155N 00430E")],
+        "line_no bigint, line string",
+    )
+    rows, _ = register.parse_register(lines)
+    assert [(r.location, r.name, r.coordinates) for r in rows.orderBy("line_no").collect()] == [
+        ("ZZZ", "  Zell South ", None), ("YYY", "", "5155N 00430E")
+    ]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    register.write_register_csv(register.repair_overflow_fields(lines), path)
+    assert "NL,ZZZ,  Zell South ," in [r.value for r in spark.read.text(path).collect()]

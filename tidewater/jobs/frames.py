@@ -89,7 +89,7 @@ def fastest_flags(
         how="inner",
     )
     per_flag = (
-        with_flag.where(F.col("sog") < F.lit(max_knots))
+        with_flag.where((F.col("sog") < F.lit(max_knots)) & F.col("flag_country").isNotNull())
         .groupBy("flag_country")
         .agg(
             F.avg("sog").alias("avg_speed_knots"),

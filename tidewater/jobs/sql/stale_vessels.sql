@@ -1,7 +1,7 @@
 -- Vessels whose newest record is more than 6 hours older than the newest load, per flag and ship group.
 WITH per_vessel AS (
   SELECT UserID AS user_id, max(extracted_at) AS last_seen,
-         arg_max(Type, extracted_at) FILTER (WHERE Type IS NOT NULL) AS type
+         arg_max(Type, (extracted_at, raw_id)) FILTER (WHERE Type IS NOT NULL) AS type
   FROM raw_vessel_records WHERE UserID IS NOT NULL GROUP BY UserID
 ), mark AS (SELECT max(extracted_at) AS m FROM raw_vessel_records)
 SELECT mc.country AS flag_country, t.vessel_group,

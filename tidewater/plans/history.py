@@ -133,7 +133,7 @@ def stale_vessels(
     known = raw.where(F.col("UserID").isNotNull())
     per_vessel = known.groupBy(F.col("UserID").alias("user_id")).agg(
         F.max("extracted_at").alias("last_seen"),
-        F.max_by("Type", F.when(F.col("Type").isNotNull(), F.col("extracted_at"))).alias("type"),
+        F.max_by("Type", F.when(F.col("Type").isNotNull(), F.struct("extracted_at", "raw_id"))).alias("type"),
     )
     mark = raw.agg(F.max("extracted_at").alias("__mark"))
     aged = per_vessel.crossJoin(F.broadcast(mark)).withColumn(

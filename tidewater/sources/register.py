@@ -66,6 +66,9 @@ def write_register_csv(repaired: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", "false")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -102,9 +105,9 @@ def parse_register(lines: DataFrame, header_lines: int = 1) -> tuple[DataFrame,
     repaired = F.col("__kind") == "repaired"
     rows = classified.where(F.col("__kind").isNotNull()).select(
         "line_no",
-        F.when(repaired, _unquote(F.element_at(p, 1))).otherwise(F.col("__parsed.country_code")).alias("country_code"),
-        F.when(repaired, _unquote(F.element_at(p, 2))).otherwise(F.col("__parsed.location")).alias("location"),
-        F.when(repaired, _unquote(_overflow_name(p))).otherwise(F.col("__parsed.name")).alias("name"),
+        F.when(repaired, _unquote(F.element_at(p, 1))).otherwise(F.coalesce("__parsed.country_code", F.lit(""))).alias("country_code"),
+        F.when(repaired, _unquote(F.element_at(p, 2))).otherwise(F.coalesce("__parsed.location", F.lit(""))).alias("location"),
+        F.when(repaired, _unquote(_overflow_name(p))).otherwise(F.coalesce("__parsed.name", F.lit(""))).alias("name"),
         F.nullif(
             F.when(repaired, _unquote(F.element_at(p, -1))).otherwise(F.col("__parsed.coordinates")),
             F.lit(""),
