@@ -31,9 +31,7 @@ QUERY_SQL = {
     "stg_ships": "stg_ships",
     "stg_status": "stg_status",
     "stg_destinations": "stg_destinations",
-    "stg_joins": "stg_joins",
     "silver_enriched": "silver_enriched",
-    "build_ports": "build_ports",
     "match_port_by_name": "match_port_by_name",
     "resolve_destination": "resolve_destination",
     "silver": "silver",
@@ -74,6 +72,9 @@ QUERY_SQL = {
     "unmatched_destinations": "unmatched_destinations",
 }
 
+# Tables that further statements start from; whoever runs those registers them first.
+GIVEN = ("stg_joins", "build_ports")
+
 
 @cache
 def _source(name: str) -> str:
@@ -95,7 +96,7 @@ def _dependency_order(name: str) -> list[str]:
 
     def visit(n: str) -> None:
         for dep in _uses(n):
-            if dep not in order:
+            if dep not in order and dep not in GIVEN:
                 visit(dep)
                 order.append(dep)
 
@@ -112,6 +113,13 @@ def reference_query(name: str) -> str:
     return f"WITH {ctes}\nSELECT * FROM (\n{_body(name)}\n)"
 
 
-def reference_queries() -> dict[str, str]:
-    """Reference SQL of every published query that SQL can state."""
-    return {query: reference_query(sql) for query, sql in QUERY_SQL.items()}
+def reference_queries(given: bool = False) -> dict[str, str]:
+    """Reference SQL of the published queries over the stored tables alone.
+
+    With ``given``, also that of the queries which start from ``GIVEN`` tables.
+    """
+    return {
+        query: reference_query(sql)
+        for query, sql in QUERY_SQL.items()
+        if given or not any(dep in GIVEN for n in [sql, *_dependency_order(sql)] for dep in _uses(n))
+    }
