@@ -11,7 +11,7 @@ from tests.brute_force import classify, fuse
 from tidewater.jobs import frames
 from tidewater.plans import fusion
 from tidewater.plans.fusion import fuse_running
-from tidewater.sources.frames import accepted_messages
+from tidewater.sources.frames import accepted_messages, decode_frames
 
 
 def _frames(tables_dir):
@@ -159,3 +159,11 @@ def test_fields_that_differ_only_in_case_stay_apart(spark):
         {"UserID": 5, "Sog": 1, "sog": 2}, {"UserID": 5, "Sog": 1, "sog": None},
         {"UserID": 5, "Sog": 3, "sog": None}, {"UserID": 5, "Sog": 3, "sog": None},
     ]
+
+
+def test_text_behind_a_frame_makes_it_invalid(spark):
+    # Frames made up for the test.
+    frame = '{"MessageType": "A", "Message": {"A": {"Sog": 1}}}'
+    values = [frame, f" {frame} ", f"{frame} trailing", frame * 2, f"{frame},{frame}", f"{frame}],[1", f"[{frame}]", None]
+    rows = decode_frames(spark.createDataFrame(list(enumerate(values)), "seq bigint, value string"))
+    assert [r.reject_reason for r in rows.orderBy("seq").collect()] == [None, None] + ["invalid_json"] * 6

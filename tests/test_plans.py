@@ -33,7 +33,7 @@ def test_field_completeness_scans_once(spark, sf_dir):
 
 def test_frames_are_parsed_once(spark, sf_dir):
     plan = _plan(frames.keyed_messages(spark, sf_dir))
-    assert plan.count("VariantExpressionEvalUtils.parseJson(value") == 1
+    assert plan.count("VariantExpressionEvalUtils.parseJson(") == 1
 
 
 def test_running_fusion_splits_vessels_by_chunk(spark, sf_dir):

@@ -47,19 +47,24 @@ def decode_frames(frames: DataFrame, value: str = "value") -> DataFrame:
     The frame is parsed once; each later step reads the parsed value.
     """
     others = [c for c in frames.columns if c != value]
+    # The parser stops behind the first value, so the frame is read as the first of
+    # two array elements: text or a second value behind it then breaks the array.
     parsed = frames.select(
         *others,
-        F.try_parse_json(F.col(value)).alias("__v"),
+        F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(",0]"))).alias("__v"),
         F.col(value).rlike(r"^\s*\{").alias("__object"),
     )
-    mt = F.try_variant_get(F.col("__v"), "$.MessageType", "variant")
+    mt = F.try_variant_get(F.col("__v"), "$[0].MessageType", "variant")
+    whole = F.try_variant_get(F.col("__v"), "$[1]", "variant").isNotNull() & F.try_variant_get(
+        F.col("__v"), "$[2]", "variant"
+    ).isNull()
     fields = parsed.select(
         *others,
-        F.when(F.col("__v").isNotNull() & F.col("__object"), F.lit(True)).alias("__valid"),
+        F.when(whole & F.col("__object"), F.lit(True)).alias("__valid"),
         F.when(
             F.schema_of_variant(mt) == F.lit("STRING"), F.try_variant_get(mt, "$", "string")
         ).alias("message_type"),
-        F.try_variant_get(F.col("__v"), "$.Message", PAYLOAD_TYPE).alias("__messages"),
+        F.try_variant_get(F.col("__v"), "$[0].Message", PAYLOAD_TYPE).alias("__messages"),
     )
     payload = fields.select(
         *others,
