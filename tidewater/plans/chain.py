@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import bronze, gold, silver, staging
+from tidewater.plans import bronze, gold, records, silver, staging
 from tidewater.plans.staging import DEFAULT_AS_OF
 from tidewater.sources.tables import Lookups, read_table
 
@@ -82,10 +82,7 @@ class Chain:
 
     @cached_property
     def stg_joins(self) -> DataFrame:
-        return staging.stg_joins(
-            self.stg_messages, self.stg_positions, self.stg_ships,
-            self.stg_status, self.stg_destinations,
-        )
+        return records.vessel_records(self.raw, self.as_of)
 
     @cached_property
     def silver_enriched(self) -> DataFrame:
