@@ -9,6 +9,7 @@ from tidewater.functions.columns import (
     eta_parts,
     eta_timestamp,
     great_circle_km,
+    haversine_km,
     knots_to_kmh,
     mid_of,
     port_axis,
@@ -26,6 +27,7 @@ __all__ = [
     "eta_parts",
     "eta_timestamp",
     "great_circle_km",
+    "haversine_km",
     "knots_to_kmh",
     "mid_of",
     "port_axis",

@@ -150,6 +150,18 @@ def great_circle_km(
     return F.when(x.isNotNull(), F.lit(EARTH_RADIUS_KM) * F.acos(clamped))
 
 
+def haversine_km(
+    lat1: str | Column, lon1: str | Column, lat2: str | Column, lon2: str | Column
+) -> Column:
+    """Great-circle distance in km, exact also for points a few metres apart (0 for equal ones)."""
+    p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
+    across = F.sin((F.radians(_col(lon2)) - F.radians(_col(lon1))) / 2)
+    along = F.sin((p2 - p1) / 2)
+    h = along * along + F.cos(p1) * F.cos(p2) * across * across
+    root = F.sqrt(F.when(h > 1, F.lit(1.0)).otherwise(h))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(root)
+
+
 def add_hours(ts: Column, hours: Column) -> Column:
     """``ts`` plus a fractional number of hours, rounded to the microsecond."""
     micros = F.round(hours * F.lit(3_600_000_000.0)).cast("long")

@@ -9,6 +9,7 @@ from tidewater.functions import mid_of
 from tidewater.operators import keep_where, lookup_join, top_k
 from tidewater.plans import fusion
 from tidewater.plans.gold import MAX_PLAUSIBLE_KNOTS
+from tidewater.plans.voyages import distance_sailed_by_day
 from tidewater.session import stash
 from tidewater.sources import frames as fr
 from tidewater.sources.tables import read_frames, read_table
@@ -102,3 +103,8 @@ def fastest_flags(
 def vessel_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time between consecutive accepted messages per vessel, to spot silent vessels."""
     return fusion.reporting_gaps(accepted(spark, tables_dir))
+
+
+def sailed_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilometres sailed per vessel and day, from all positions of the feed."""
+    return distance_sailed_by_day(accepted(spark, tables_dir))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tidewater.operators import after_high_water_mark, upsert_by_key
 from tidewater.plans import history
 from tidewater.plans.bronze import latest_records
+from tidewater.plans.silver import build_ports
+from tidewater.plans.voyages import port_calls
 from tidewater.sources.tables import Lookups, read_table
 
 # Load time splitting the raw table into an earlier target and later arrivals.
@@ -78,3 +80,8 @@ def stale_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessels not heard from in the last six hours of the feed, per flag and ship group."""
     lk = Lookups(spark, tables_dir)
     return history.stale_vessels(_raw(spark, tables_dir), lk.ship_types, lk.mid_countries)
+
+
+def observed_port_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port calls seen in the vessel history, whatever destinations were declared."""
+    return port_calls(_raw(spark, tables_dir), build_ports(Lookups(spark, tables_dir).port_codes))

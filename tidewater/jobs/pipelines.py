@@ -14,20 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import refresh
+from tidewater.plans.catch_up import catch_up
 from tidewater.plans.chain import Chain
-from tidewater.plans.fusion import fuse_running
+from tidewater.plans.fusion import fuse_latest, fuse_running
+from tidewater.plans.gold_history import gold_history_by_day
+from tidewater.operators import keep_where
 from tidewater.plans.ingest import IngestPaths, ingest_frames
+from tidewater.plans.gold import gold
 from tidewater.plans.silver import build_ports
+from tidewater.schemas import RAW_SCHEMA
 from tidewater.session import run_folder, stash
 from tidewater.sinks import files
 from tidewater.sinks.publish import table_name
 from tidewater.sources import register
-from tidewater.sources.frames import accepted_messages
+from tidewater.sources.frames import accepted_messages, classify_frames
 from tidewater.sources.tables import Lookups, read_frames, read_table
 from tidewater.sources.warehouse import read_warehouse, rebuild_structs, write_warehouse
 from tidewater.streaming.fusion import FusionStore, with_typed_state
 from tidewater.streaming.ingest import start_fusion, start_ingest
 from tidewater.streaming.snapshots import current_records, start_snapshot_load
+from tidewater.streaming.traffic import hourly_traffic, start_traffic
 
 # Load time splitting the raw table into a first and a second incremental run.
 DEFAULT_SPLIT = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc)
@@ -146,8 +152,8 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the twelve current marts from a stored gold; one row per mart."""
     root = run_folder(spark, "publish")
-    gold = refresh.store(Chain.from_tables(spark, tables_dir).gold, root, "gold")
-    names = refresh.publish_marts(gold, refresh.DEFAULT_AS_OF, "table", root)
+    stored = refresh.store(Chain.from_tables(spark, tables_dir).gold, root, "gold")
+    names = refresh.publish_marts(stored, refresh.DEFAULT_AS_OF, "table", root)
     rows = [(n, "table", spark.table(table_name(spark, n)).count()) for n in names]
     return spark.createDataFrame(rows, "mart_name string, kind string, row_count bigint")
 
@@ -160,6 +166,68 @@ def incremental_silver(spark: SparkSession, tables_dir: str, split: dt.datetime
     return silver.select("unique_row_id", "user_id", "name", "destination_country", "matched_port", "extracted_at")
 
 
+def warehouse_catch_up(spark: SparkSession, tables_dir: str, split: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
+    """Gold after two catch-up runs on one warehouse: the loads before ``split``, then the rest."""
+    raw, lookups = read_table(spark, tables_dir, "raw_vessel_records"), Lookups(spark, tables_dir)
+    root = run_folder(spark, "catch-up")
+    catch_up(raw.where(F.col("extracted_at") < F.lit(split)), lookups, root)
+    return catch_up(raw, lookups, root)
+
+
+def gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold at the end of every load day, written as a table partitioned by day."""
+    days = gold_history_by_day(read_table(spark, tables_dir, "raw_vessel_records"), Lookups(spark, tables_dir))
+    path = os.path.join(run_folder(spark, "gold-history"), "gold_history")
+    by_day = days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
+    by_day.parquet(path)
+    return spark.read.schema(days.schema).parquet(path).select(*days.columns)
+
+
+def live_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly traffic per flag from the frames read as a stream, run twice on one checkpoint."""
+    root = run_folder(spark, "traffic")
+    landing, glob = _frame_source(tables_dir)
+    out, cp = os.path.join(root, "traffic"), os.path.join(root, "checkpoint")
+    for _ in range(2):
+        _await([start_traffic(spark, landing, out, cp, max_files_per_trigger=1, file_glob=glob)])
+    return hourly_traffic(spark, out, Lookups(spark, tables_dir).mid_countries)
+
+
+# Load time given to the vessel states that one run takes from the feed to gold.
+FEED_LOADED_AT = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def feed_to_gold(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime = FEED_LOADED_AT) -> DataFrame:
+    """Feed frames to gold in one run: each vessel's final state is landed, loaded and enriched.
+
+    Frames that can't be used are written to the rejects with their reason.
+    """
+    paths = IngestPaths(run_folder(spark, "feed-to-gold"))
+    classified = stash(classify_frames(_frames(spark, tables_dir)), "classified-frames")
+    rejects = keep_where(classified, F.col("reject_reason").isNotNull())
+    files.write_rejects(
+        rejects.select("seq", "received_at", "message_type", "reject_reason").dropDuplicates(["seq"]), paths.rejects, 0
+    )
+    states = fuse_latest(keep_where(classified, F.col("reject_reason").isNull()))
+    landed = files.write_snapshot_batches(states.withColumnRenamed("last_seq", "seq"), paths.snapshots, batch_id=0)
+    records = files.read_raw_records(spark, paths.snapshots, loaded_at) if landed else spark.createDataFrame([], RAW_SCHEMA)
+    raw = refresh.store(records, paths.root, "raw_vessel_records")
+    chain = Chain(raw, Lookups(spark, tables_dir))
+    silver = refresh.store(chain.silver, paths.root, "silver")
+    return refresh.store(gold(silver), paths.root, "gold")
+
+
+def marts_to_database(spark: SparkSession, tables_dir: str, url: str, properties: dict | None = None) -> DataFrame:
+    """Replace the twelve current marts in a database; one row per mart with its stored row count."""
+    gold_table = stash(Chain.from_tables(spark, tables_dir).gold, "gold")
+    counts = []
+    for name, mart in refresh.current_marts(gold_table).items():
+        write_warehouse(mart, url, name, properties)
+        stored = read_warehouse(spark, url, f"(SELECT COUNT(*) AS n FROM {name}) c", properties=properties)
+        counts.append((name, int(stored.first()[0])))
+    return spark.createDataFrame(counts, "mart_name string, row_count bigint")
+
+
 def warehouse_export(
     spark: SparkSession,
     tables_dir: str,
@@ -175,10 +243,10 @@ def warehouse_export(
     """
     flat = read_warehouse(spark, url, raw_table, partition_column="UserID", properties=properties)
     raw = rebuild_structs(flat)
-    gold = Chain(raw, Lookups(spark, tables_dir)).gold
-    write_warehouse(gold, url, gold_table, properties)
-    back = spark.read.jdbc(url, gold_table, properties=dict(properties or {}))
-    return back.select(*[F.col(c).alias(c) for c in gold.columns])
+    built = Chain(raw, Lookups(spark, tables_dir)).gold
+    write_warehouse(built, url, gold_table, properties)
+    back = read_warehouse(spark, url, gold_table, partition_column="user_id", properties=properties)
+    return back.select(*built.columns)
 
 
 def load_snapshot_files(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.plans import gold as gold_plan
 from tidewater.plans import silver as silver_plan
 from tidewater.plans.chain import Chain
+from tidewater.plans.destinations import standardize_destinations
 
 
 def bronze_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,3 +119,9 @@ def unmatched_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current destination texts no register port matches, with vessel counts."""
     chain = Chain.from_tables(spark, tables_dir)
     return silver_plan.unmatched_destinations(chain.silver_enriched, chain.ports)
+
+
+def standardized_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every destination text ever declared with the register ports that it names."""
+    chain = Chain.from_tables(spark, tables_dir)
+    return standardize_destinations(chain.raw, chain.ports)

@@ -11,6 +11,8 @@ single table is built on its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,19 +85,21 @@ def bronze_positions(raw: DataFrame) -> DataFrame:
     )
 
 
-def bronze_ships(raw: DataFrame, ship_key: str = "ImoNumber") -> DataFrame:
+def bronze_ships(raw: DataFrame, ship_key: str = "ImoNumber", by: Sequence[str] = ()) -> DataFrame:
     """Ship identity and size, one row per ``ship_key`` value.
 
     The default groups by IMO number, so vessels sharing an IMO number (many
     report 0) collapse into one row; ``ship_key='UserID'`` groups by vessel.
-    Records without a vessel id are dropped first.
+    Records without a vessel id are dropped first.  ``by`` names further columns
+    whose values each give their own ships.
     """
     cols = raw.where(F.col("UserID").isNotNull()).select(
-        "UserID", "ImoNumber", "Name", "CallSign", "Type", "Dimension",
+        *by, "UserID", "ImoNumber", "Name", "CallSign", "Type", "Dimension",
         "extracted_at", "raw_id",
     )
-    latest = latest_records(cols, ship_key)
+    latest = latest_per_key(cols, [ship_key, *by], latest_order())
     return latest.select(
+        *by,
         F.col("UserID").alias("user_id"),
         F.col("ImoNumber").alias("imo_number"),
         F.col("Name").alias("name"),

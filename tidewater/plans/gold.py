@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,10 @@ def drop_speed_outliers(df: DataFrame, column: str, max_knots: float = MAX_PLAUS
     return df.where(F.col(column) < F.lit(max_knots))
 
 
-def gold_projection(df: DataFrame) -> DataFrame:
-    """Silver columns renamed and derived into the published gold shape."""
+def gold_projection(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Silver columns renamed and derived into the published gold shape, after those of ``by``."""
     return df.select(
+        *by,
         "unique_row_id",
         "user_id",
         "name",
@@ -52,18 +55,18 @@ def gold_projection(df: DataFrame) -> DataFrame:
         great_circle_km(
             "latitude", "longitude", "latitude_destination", "longitude_destination"
         ).alias("distance_to_destination_kilometers"),
-    ).select(*GOLD_COLUMNS)
+    ).select(*by, *GOLD_COLUMNS)
 
 
-def gold(silver: DataFrame, max_knots: float = MAX_PLAUSIBLE_KNOTS) -> DataFrame:
+def gold(silver: DataFrame, max_knots: float = MAX_PLAUSIBLE_KNOTS, by: Sequence[str] = ()) -> DataFrame:
     """Latest silver row per vessel, *then* the speed filter.
 
     The filter runs after the choice, so a vessel whose latest speed is
     implausible or missing disappears instead of falling back to an older
-    row.
+    row.  ``by`` names further columns whose values each give their own gold rows.
     """
-    latest = latest_per_key(silver, ["user_id"], current_order())
-    return gold_projection(drop_speed_outliers(latest, "speed_over_ground", max_knots))
+    latest = latest_per_key(silver, [*by, "user_id"], current_order())
+    return gold_projection(drop_speed_outliers(latest, "speed_over_ground", max_knots), by)
 
 
 def gold_with_eta(silver: DataFrame, key: str = "user_id") -> DataFrame:

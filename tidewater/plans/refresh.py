@@ -90,11 +90,16 @@ def layer_checks(t: dict[str, DataFrame]) -> list[TableChecks]:
     ]
 
 
+def current_marts(gold: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The twelve current KPI marts of ``gold`` by name."""
+    dated = ("kpi_arrival_by_destination", "kpi_performance")
+    return {name: build(gold, as_of) if name in dated else build(gold) for name, build in CURRENT_MARTS.items()}
+
+
 def publish_marts(gold: DataFrame, as_of: dt.date, kind: str = "view", root: str | None = None) -> list[str]:
     """Publish the twelve current KPI marts of ``gold`` as views or tables."""
     names = []
-    for name, build in CURRENT_MARTS.items():
-        mart = build(gold, as_of) if name in ("kpi_arrival_by_destination", "kpi_performance") else build(gold)
+    for name, mart in current_marts(gold, as_of).items():
         publish(mart, name, kind, os.path.join(root, "marts", name) if (root and kind == "table") else None)
         names.append(name)
     return names
@@ -195,4 +200,7 @@ def incremental_silver(
     }
     _, silver2 = _silver(reduced, lookups, ports)
     newer = after_high_water_mark(silver2, silver1, "extracted_at")
-    return store(upsert_by_key(silver1, newer, "unique_row_id"), root, "silver")
+    # Records without a vessel id share the null row id, which is replaced like any other.
+    again = newer.select(F.col("unique_row_id").alias("__id")).distinct()
+    kept = silver1.join(again, F.col("unique_row_id").eqNullSafe(F.col("__id")), "left_anti")
+    return store(kept.unionByName(newer), root, "silver")

@@ -10,6 +10,7 @@ name match and the lowest code match.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -188,7 +189,7 @@ def with_destination_country(
     return lookup_join(df, countries, code == F.col("__cc")).drop("__cc")
 
 
-def collapse_matches(df: DataFrame, row_id: str = "unique_row_id") -> DataFrame:
+def collapse_matches(df: DataFrame, row_id: str = "unique_row_id", by: Sequence[str] = ()) -> DataFrame:
     """One row per row id: the lowest IMO number, then the lowest name.
 
     Rows sharing a row id belong to one vessel, so partitioning by (vessel,
@@ -197,7 +198,7 @@ def collapse_matches(df: DataFrame, row_id: str = "unique_row_id") -> DataFrame:
     """
     return latest_per_key(
         df,
-        ["user_id", row_id],
+        [*by, "user_id", row_id],
         [F.col("imo_number").asc_nulls_last(), F.col("name").asc_nulls_last()],
     )
 
@@ -225,6 +226,7 @@ def silver(
     ports: DataFrame,
     country_codes: DataFrame,
     nav_statuses: DataFrame,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The fully enriched record, one per row id.
 
@@ -232,9 +234,10 @@ def silver(
     to the lowest IMO number, then the lowest name.  The collapse partitions
     by (vessel, row id): the row id determines the vessel, and the joins
     upstream already partition by vessel, so no extra shuffle is needed.
+    ``by`` names further columns to keep, whose values each hold their own records.
     """
     resolved = resolve_destination(enriched, ports, country_codes)
-    return with_navigation_status(collapse_matches(resolved), nav_statuses).select(*SILVER_COLUMNS)
+    return with_navigation_status(collapse_matches(resolved, by=by), nav_statuses).select(*by, *SILVER_COLUMNS)
 
 
 SILVER_COMPLETE_COLUMNS = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,10 @@ def stg_positions(bronze_positions: DataFrame) -> DataFrame:
     )
 
 
-def stg_ships(bronze_ships: DataFrame) -> DataFrame:
+def stg_ships(bronze_ships: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Named ships: null names dropped, names trimmed of spaces, int sizes."""
     return bronze_ships.where(F.col("name").isNotNull()).select(
+        *by,
         "user_id",
         "extracted_at",
         F.trim(F.col("name")).alias("name"),

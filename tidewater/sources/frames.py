@@ -123,6 +123,11 @@ def _number(v: Column) -> Column:
     )
 
 
+def payload_number(name: str) -> Column:
+    """A payload field as a double when it holds a JSON number, else null."""
+    return _number(payload_field(name))
+
+
 def bounding_box_filter(boxes: Sequence[Sequence[Sequence[float]]] | None = None) -> Column:
     """Predicate: no numeric position, or a position inside some box.
 
@@ -131,8 +136,8 @@ def bounding_box_filter(boxes: Sequence[Sequence[Sequence[float]]] | None = None
     (static data) pass.
     """
     boxes = boxes or [WORLD_BOX]
-    lat = _number(payload_field("Latitude"))
-    lon = _number(payload_field("Longitude"))
+    lat = payload_number("Latitude")
+    lon = payload_number("Longitude")
     inside = F.lit(False)
     for (lat_a, lon_a), (lat_b, lon_b) in boxes:
         inside = inside | (
