@@ -1,12 +1,14 @@
 """The warehouse brought up to date load by load, and gold of earlier days."""
 
 import datetime as dt
+import os
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.jobs import pipelines
+from tidewater.jobs.frames import final_vessel_states
 from tidewater.plans.catch_up import catch_up
 from tidewater.plans.chain import Chain
 from tidewater.plans.gold_history import gold_history_by_day
@@ -18,9 +20,9 @@ def _same(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-@pytest.fixture(params=["sf", "odd"])
-def tables(request, sf_dir, odd_dir):
-    return sf_dir if request.param == "sf" else odd_dir
+@pytest.fixture(params=["sf0.001", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def _states(rows):
@@ -72,8 +74,6 @@ def test_gold_history_holds_gold_of_each_day(spark, tables):
 
 
 def test_feed_to_gold_takes_the_last_state_of_each_vessel(spark, tables):
-    from tidewater.jobs.frames import final_vessel_states
-
     got = {r.user_id: r for r in pipelines.feed_to_gold(spark, tables).collect()}
     states = {r.user_id: r for r in final_vessel_states(spark, tables).collect()}
     assert set(got) == {u for u, s in states.items() if s.sog is not None and s.sog < 58}

@@ -37,9 +37,9 @@ def _km(a, b):
     return 2 * 6371 * math.asin(min(1, math.sqrt(h)))
 
 
-@pytest.fixture(params=["sf", "odd"])
-def tables(request, sf_dir, odd_dir):
-    return sf_dir if request.param == "sf" else odd_dir
+@pytest.fixture(params=["sf0.001", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def test_sailed_distances(spark, tables):

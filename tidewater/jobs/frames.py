@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import mid_of
-from tidewater.operators import keep_where, lookup_join, top_k
+from tidewater.operators import keep_where, top_k
 from tidewater.plans import fusion
 from tidewater.plans.gold import MAX_PLAUSIBLE_KNOTS
 from tidewater.plans.voyages import distance_sailed_by_day
@@ -83,12 +83,7 @@ def fastest_flags(
     flags = read_table(spark, tables_dir, "mid_countries").select(
         F.col("mid").alias("__mid"), F.col("country").alias("flag_country")
     ).dropDuplicates(["__mid"])
-    with_flag = lookup_join(
-        states.withColumn("__vessel_mid", mid_of("user_id")),
-        flags,
-        F.col("__vessel_mid") == F.col("__mid"),
-        how="inner",
-    )
+    with_flag = states.withColumn("__vessel_mid", mid_of("user_id")).join(flags, F.col("__vessel_mid") == F.col("__mid"))
     per_flag = (
         with_flag.where((F.col("sog") < F.lit(max_knots)) & F.col("flag_country").isNotNull())
         .groupBy("flag_country")

@@ -1,8 +1,7 @@
-"""Relational building blocks: newest row per key, top-k, upserts, joins, checks."""
+"""Relational building blocks: newest row per key, top-k, upserts, checks."""
 
 from tidewater.operators.barrier import keep_where
 from tidewater.operators.latest import latest_per_key
-from tidewater.operators.lookup import bounded_broadcast, is_bounded, lookup_join
 from tidewater.operators.quality import TableChecks, quality_report
 from tidewater.operators.topk import top_k, top_k_with_others
 from tidewater.operators.upsert import after_high_water_mark, upsert_by_key
@@ -10,11 +9,8 @@ from tidewater.operators.upsert import after_high_water_mark, upsert_by_key
 __all__ = [
     "TableChecks",
     "after_high_water_mark",
-    "bounded_broadcast",
-    "is_bounded",
     "keep_where",
     "latest_per_key",
-    "lookup_join",
     "quality_report",
     "top_k",
     "top_k_with_others",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators import latest_per_key, lookup_join
+from tidewater.operators import latest_per_key
 
 
 def _single_spaced(text: Column) -> Column:
@@ -40,8 +40,9 @@ def standardize_destinations(raw: DataFrame, ports: DataFrame) -> DataFrame:
     for part in ("origin", "destination"):
         by_name = _codes(ports, _single_spaced(F.col("port_name")), f"{part}_named")
         by_code = _codes(ports, F.concat("country_code", "location_code"), f"{part}_coded")
-        parts = lookup_join(parts, by_name, F.col(part) == F.col(f"{part}_named_key"))
-        parts = lookup_join(parts, by_code, F.replace(F.col(part), F.lit(" "), F.lit("")) == F.col(f"{part}_coded_key"))
+        parts = parts.join(by_name, F.col(part) == F.col(f"{part}_named_key"), "left")
+        code = F.replace(F.col(part), F.lit(" "), F.lit(""))
+        parts = parts.join(by_code, code == F.col(f"{part}_coded_key"), "left")
     return parts.select(
         "destination_text",
         *[F.coalesce(f"{part}_named", f"{part}_coded").alias(f"{part}_port") for part in ("origin", "destination")],

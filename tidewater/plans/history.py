@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import eta_parts, eta_timestamp, mid_of, utc_date
-from tidewater.operators import latest_per_key, lookup_join
+from tidewater.operators import latest_per_key
 from tidewater.plans.kpis import grid_index, null_profile
 from tidewater.plans.staging import DEFAULT_AS_OF
 from tidewater.schemas import PAYLOAD_COLUMNS
@@ -127,8 +127,8 @@ def stale_vessels(
     older than the newest load in the table (the feed's high-water mark).
     Its ship group comes from the newest record that carries a type.  One
     aggregate per vessel (combined map-side, so a vessel sending a large
-    share of all records costs one partial row per task), broadcast
-    lookups, and a one-row mark.
+    share of all records costs one partial row per task), the lookups, and a
+    one-row mark.
     """
     known = raw.where(F.col("UserID").isNotNull())
     per_vessel = known.groupBy(F.col("UserID").alias("user_id")).agg(
@@ -142,8 +142,8 @@ def stale_vessels(
     )
     groups = ship_types.select(F.col("vessel_type").alias("__vt"), F.col("vessel_group"))
     flags = mid_countries.select(F.col("mid").alias("__mid"), F.col("country").alias("flag_country")).dropDuplicates(["__mid"])
-    labelled = lookup_join(aged, groups, F.col("type") == F.col("__vt"))
-    labelled = lookup_join(labelled.withColumn("__vessel_mid", mid_of("user_id")), flags, F.col("__vessel_mid") == F.col("__mid"))
+    labelled = aged.join(groups, F.col("type") == F.col("__vt"), "left")
+    labelled = labelled.withColumn("__vessel_mid", mid_of("user_id")).join(flags, F.col("__vessel_mid") == F.col("__mid"), "left")
     return labelled.groupBy("flag_country", "vessel_group").agg(
         F.count(F.lit(1)).alias("vessels"),
         F.count_if("stale").alias("stale_vessels"),

@@ -1,6 +1,6 @@
 """Silver layer: enrichment with ship type, flag, destination port and status.
 
-All lookups are joined with a size-checked broadcast.  Port matching first
+Spark decides by their size in bytes whether lookups are broadcast.  Port matching first
 reduces the register to one candidate per name and one per code pair, so
 the joins never fan out and no per-record collapse over candidates is
 needed: the lowest (name match, code match) pair is the pair of the lowest
@@ -21,7 +21,7 @@ from tidewater.functions import (
     mid_of,
     port_axis,
 )
-from tidewater.operators import is_bounded, latest_per_key, lookup_join
+from tidewater.operators import latest_per_key
 from tidewater.plans.staging import DEFAULT_AS_OF, with_eta
 
 PORT_COLUMNS = [
@@ -51,7 +51,7 @@ def with_vessel_type(df: DataFrame, ship_types: DataFrame) -> DataFrame:
     lookup = ship_types.select(
         F.col("vessel_type").alias("__vt"), F.col("vessel_group").alias("vessel_description")
     )
-    return lookup_join(df, lookup, F.col("type") == F.col("__vt")).drop("__vt")
+    return df.join(lookup, F.col("type") == F.col("__vt"), "left").drop("__vt")
 
 
 def with_flag_country(df: DataFrame, mid_countries: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def with_flag_country(df: DataFrame, mid_countries: DataFrame) -> DataFrame:
     lookup = mid_countries.select(
         F.col("mid").alias("__mid"), F.col("country").alias("flag_country")
     ).dropDuplicates(["__mid"])
-    return lookup_join(df, lookup, F.col("mid") == F.col("__mid")).drop("__mid")
+    return df.join(lookup, F.col("mid") == F.col("__mid"), "left").drop("__mid")
 
 
 def normalize_destinations(df: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def match_port_by_name(df: DataFrame, ports: DataFrame) -> DataFrame:
     cond = (F.col("destination_clean") == F.col("p1_port_name")) & (
         F.col("destination_clean") != F.lit("")
     )
-    return lookup_join(df, p, cond)
+    return df.join(p, cond, "left")
 
 
 def _first_port(ports: DataFrame, key: list[str], prefix: str) -> DataFrame:
@@ -139,23 +139,19 @@ def resolve_destination(
     by column.  ``country_name`` comes from the name match only, unless
     ``include_fallback`` also lets a code match name its country.
     """
-    small = is_bounded(ports)
     by_name = _first_port(ports, ["port_name"], "p1")
     by_code = _first_port(ports, ["country_code", "location_code"], "p2")
-    named = lookup_join(
-        df,
+    named = df.join(
         by_name,
-        bounded=small,
-        on=
         (F.col("destination_clean") == F.col("p1_port_name"))
         & (F.col("destination_clean") != F.lit("")),
+        "left",
     )
-    coded = lookup_join(
-        named,
+    coded = named.join(
         by_code,
-        bounded=small,
-        on=(F.col("dest_country_guess") == F.col("p2_country_code"))
+        (F.col("dest_country_guess") == F.col("p2_country_code"))
         & (F.col("dest_loc_guess") == F.col("p2_location_code")),
+        "left",
     )
     with_country = with_destination_country(coded, country_codes, include_fallback)
     resolved = with_country.withColumns(
@@ -186,7 +182,7 @@ def with_destination_country(
     code = F.col("p1_country_code")
     if include_fallback:
         code = F.coalesce(F.col("p1_country_code"), F.col("p2_country_code"))
-    return lookup_join(df, countries, code == F.col("__cc")).drop("__cc")
+    return df.join(countries, code == F.col("__cc"), "left").drop("__cc")
 
 
 def collapse_matches(df: DataFrame, row_id: str = "unique_row_id", by: Sequence[str] = ()) -> DataFrame:
@@ -208,7 +204,7 @@ def with_navigation_status(df: DataFrame, nav_statuses: DataFrame) -> DataFrame:
     lookup = nav_statuses.select(
         F.col("navigation_status").alias("__ns"), F.col("description").alias("navigation_status")
     )
-    return lookup_join(df, lookup, F.col("navigational_status") == F.col("__ns")).drop("__ns")
+    return df.join(lookup, F.col("navigational_status") == F.col("__ns"), "left").drop("__ns")
 
 
 SILVER_COLUMNS = [
@@ -289,15 +285,15 @@ def silver_complete(
         "port_name", "country_code", "location_code",
         "latitude_destination", "longitude_destination",
     )])
-    df = lookup_join(df, p1, F.col("destination_clean") == F.col("p1_port_name"))
-    df = lookup_join(
-        df,
+    df = df.join(p1, F.col("destination_clean") == F.col("p1_port_name"), "left")
+    df = df.join(
         p2,
         (F.col("dest_country_guess") == F.col("p2_country_code"))
         & (F.col("dest_loc_guess") == F.col("p2_location_code")),
+        "left",
     )
     countries = country_codes.select(F.col("country_code").alias("__cc"), "country_name")
-    df = lookup_join(df, countries, F.col("p1_country_code") == F.col("__cc"))
+    df = df.join(countries, F.col("p1_country_code") == F.col("__cc"), "left")
     return df.select(
         *SILVER_COMPLETE_COLUMNS[:8],
         F.coalesce("p1_country_code", "p2_country_code").alias("destination_country"),
@@ -320,19 +316,17 @@ def unmatched_destinations(enriched: DataFrame, ports: DataFrame) -> DataFrame:
     out.  Uses the same reduced register as ``resolve_destination``, so the
     joins never fan out.
     """
-    small = is_bounded(ports)
     by_name = _first_port(ports, ["port_name"], "p1")
     by_code = _first_port(ports, ["country_code", "location_code"], "p2")
     named = enriched.where(
         F.col("destination_clean").isNotNull() & (F.col("destination_clean") != F.lit(""))
     ).select("user_id", "unique_row_id", "destination_clean", "dest_country_guess", "dest_loc_guess")
-    named = lookup_join(named, by_name.select("p1_port_name"), F.col("destination_clean") == F.col("p1_port_name"), bounded=small)
-    coded = lookup_join(
-        named,
+    named = named.join(by_name.select("p1_port_name"), F.col("destination_clean") == F.col("p1_port_name"), "left")
+    coded = named.join(
         by_code.select("p2_country_code", "p2_location_code"),
         (F.col("dest_country_guess") == F.col("p2_country_code"))
         & (F.col("dest_loc_guess") == F.col("p2_location_code")),
-        bounded=small,
+        "left",
     )
     missing = coded.where(F.col("p1_port_name").isNull() & F.col("p2_country_code").isNull())
     return missing.groupBy("destination_clean").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import great_circle_km, haversine_km, knots_to_kmh, utc_date
 from tidewater.functions.columns import EARTH_RADIUS_KM, KNOTS_TO_KMH
-from tidewater.operators import latest_per_key, lookup_join
+from tidewater.operators import latest_per_key
 from tidewater.plans.gold import MAX_PLAUSIBLE_KNOTS
 from tidewater.sources.frames import payload_number
 
@@ -116,7 +116,7 @@ def port_calls(raw: DataFrame, ports: DataFrame, radius_km: float = PORT_RADIUS_
         F.when(slow, _sector(F.col("lon"), _sectors(band, radius_km))).alias("at_sector"),
     )
     cells = _ports_by_cell(ports, radius_km)
-    near = lookup_join(placed, cells, (F.col("at_band") == F.col("band")) & (F.col("at_sector") == F.col("sector")))
+    near = placed.join(cells, (F.col("at_band") == F.col("band")) & (F.col("at_sector") == F.col("sector")), "left")
     by_distance = F.transform("ports", lambda p: F.struct(
         great_circle_km("lat", "lon", p["lat"], p["lon"]).alias("km"), *[p[c].alias(c) for c in PORT_KEY],
     ))
