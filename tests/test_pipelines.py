@@ -62,7 +62,7 @@ def test_quality_gate_counts(spark, sf_dir):
 
 def test_incremental_silver(spark, sf_dir):
     got = pipelines.incremental_silver(spark, sf_dir)
-    assert got.where("unique_row_id is not null").groupBy("unique_row_id").count().where("count > 1").count() == 0
+    assert got.groupBy("unique_row_id").count().where("count > 1").count() == 0
     raw = spark.read.parquet(os.path.join(sf_dir, "raw_vessel_records.parquet"))
     latest_load = raw.agg(F.max("extracted_at")).first()[0]
     vessels_in_second_run = raw.where(F.col("extracted_at") >= F.lit("2024-03-16")).select("UserID").distinct().count()
