@@ -26,6 +26,7 @@ from tidewater.llm.texts import flat_bytes, map_arrow, row_chunks, sample_labell
 UNDETERMINED = "und"
 WINDOW = 64
 LANES = 4096
+LEAST = 8  # windows of each language in a training step
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -57,12 +58,13 @@ def windows(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def train(
-    texts: list[bytes], labels: list[str], units: int = 8, steps: int = 300, lanes: int = 160, seed: int = 1
+    texts: list[bytes], labels: list[str], units: int | None = None, steps: int = 300, lanes: int = 160, seed: int = 1
 ) -> LanguageModel:
     """Fit the network so that every position of a text names the text's language.
 
-    Each step takes ``lanes`` random windows, every language as often as
-    the others.
+    Each step takes equally many random windows of every language: ``lanes``
+    in all, or more where that would leave a language under ``LEAST``.  The
+    more languages there are to tell apart, the more units the network has.
     """
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
@@ -70,14 +72,16 @@ def train(
     ends = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
     symbols, counts, size = windows(data, ends)
     goal = np.repeat(np.searchsorted(languages, labels), counts)
-    pools = [np.flatnonzero(goal == k) for k in range(len(languages))]
+    pools = np.split(np.argsort(goal, kind="stable"), np.cumsum(np.bincount(goal))[:-1])
+    each = max(LEAST, -(-lanes // len(languages)))
+    units = units or int(np.clip(len(languages), 8, 32))
     ahead, back = gru.new_layer(rng, 256, units), gru.new_layer(rng, 256, units)
     out = {"out": np.zeros((len(languages), 2 * units), "f4"), "bias": np.zeros((len(languages), 1), "f4")}
     weights = {f"{d}.{k}": w for d, layer in (("a", ahead), ("b", back)) for k, w in layer.items()} | out
     adam = gru.Adam(weights, rate=0.02)
-    zero = np.zeros((units, lanes), "f4")
+    zero = np.zeros((units, each * len(pools)), "f4")
     for step in range(steps):
-        pick = np.concatenate([rng.choice(pool, -(-lanes // len(pools))) for pool in pools])[:lanes]
+        pick = np.concatenate([rng.choice(pool, each) for pool in pools])
         x, inside = symbols[:, pick], np.arange(WINDOW)[:, None] < size[pick]
         fore, tape = gru.unroll(ahead, x, zero)
         aft, tape_back = gru.unroll(back, x[::-1], zero)
