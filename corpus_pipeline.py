@@ -31,7 +31,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts without a letter go, and those in which no language reaches a third.
     """
     rows, c = _numbered(docs)
-    model = language.fit_languages(rows, key=c["doc_id"], text=c["text"], label=c["lang"])
+    model = language.fit_languages(rows, text=c["text"], label=c["lang"])
     found = language.identify_languages(rows, model, text=c["text"])
     kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") > 1 / 3))
     return kept.select(*c.values()).toDF(*c)

@@ -17,11 +17,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import gru
-from tidewater.llm.texts import flat_bytes, map_arrow, row_chunks, sample_labelled
+from tidewater.llm.texts import flat_bytes, map_arrow, row_chunks
+from tidewater.session import stash
 
 UNDETERMINED = "und"
 WINDOW = 64
@@ -40,21 +41,22 @@ class LanguageModel:
     out: dict[str, np.ndarray]
 
 
-def windows(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All rows as windows (WINDOW, n), each row's number of windows, and each window's length.
-
-    The last window of a row is filled up with byte 0.
-    """
+def cut_windows(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each window of all rows begins, its length, and each row's number of windows."""
     lengths = np.diff(ends)
     counts = -(-lengths // WINDOW)
     row = np.repeat(np.arange(len(lengths)), counts)
     place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     begin = ends[row] + place * WINDOW
-    size = np.minimum(WINDOW, ends[row + 1] - begin)
+    return begin, np.minimum(WINDOW, ends[row + 1] - begin), counts
+
+
+def read_windows(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The bytes of windows (WINDOW, n), filled up with byte 0."""
     step = np.arange(WINDOW)[:, None]
     symbols = np.take(data, begin + step, mode="clip") if len(data) else np.zeros((WINDOW, 0), np.uint8)
     symbols[step >= size] = 0
-    return symbols, counts, size
+    return symbols
 
 
 def train(
@@ -70,7 +72,7 @@ def train(
     languages = sorted(set(labels))
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-    symbols, counts, size = windows(data, ends)
+    begin, size, counts = cut_windows(ends)
     goal = np.repeat(np.searchsorted(languages, labels), counts)
     pools = np.split(np.argsort(goal, kind="stable"), np.cumsum(np.bincount(goal))[:-1])
     each = max(LEAST, -(-lanes // len(languages)))
@@ -82,7 +84,7 @@ def train(
     zero = np.zeros((units, each * len(pools)), "f4")
     for step in range(steps):
         pick = np.concatenate([rng.choice(pool, each) for pool in pools])
-        x, inside = symbols[:, pick], np.arange(WINDOW)[:, None] < size[pick]
+        x, inside = read_windows(data, begin[pick], size[pick]), np.arange(WINDOW)[:, None] < size[pick]
         fore, tape = gru.unroll(ahead, x, zero)
         aft, tape_back = gru.unroll(back, x[::-1], zero)
         both = np.concatenate([fore[1:], aft[:0:-1]], axis=1).transpose(1, 0, 2)
@@ -125,13 +127,14 @@ def position_sums(model: LanguageModel, symbols: np.ndarray, size: np.ndarray) -
 def document_probabilities(model: LanguageModel, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Mean probabilities (languages, rows) over all byte positions of each row; empty rows are 0."""
     pooled = np.zeros((len(model.languages), len(ends) - 1))
-    piece = WINDOW * LANES
+    # The more languages, the fewer windows at once, so that memory does not grow with them.
+    piece = WINDOW * max(16, LANES * 16 // max(16, len(model.languages)))
     for first, last in row_chunks(ends, piece):
         # Only a run of one row can be longer than a piece; it is cut between windows.
         for begin in range(ends[first], ends[last], piece):
             edges = np.clip(ends[first : last + 1], begin, begin + piece) if last - first == 1 else ends[first : last + 1]
-            symbols, counts, size = windows(data[edges[0] : edges[-1]], edges - edges[0])
-            sums = position_sums(model, symbols, size)
+            starts, size, counts = cut_windows(edges)
+            sums = position_sums(model, read_windows(data, starts, size), size)
             filled = np.flatnonzero(counts)
             pooled[:, first + filled] += np.add.reduceat(sums, (np.cumsum(counts) - counts)[filled], axis=1)
             if last - first > 1:
@@ -139,21 +142,29 @@ def document_probabilities(model: LanguageModel, data: np.ndarray, ends: np.ndar
     return pooled / np.maximum(np.diff(ends), 1)
 
 
+def sample_languages(documents: DataFrame, text: str, label: str, most: int) -> DataFrame:
+    """(pick, text, label) of at most ``most`` different texts of every label, chosen by their hash."""
+    known = documents.where(F.col(label).isNotNull() & (F.length(text) > 0))
+    known = known.select(F.xxhash64(text).alias("pick"), F.col(text).alias("text"), F.col(label).alias("label"))
+    hashes = stash(known.select("label", "pick").distinct(), "text-hashes")
+    sizes = hashes.groupBy("label").agg(F.count("pick").alias("n"))
+    # Hashes are spread evenly, so those under a limit are about twice as many as needed; only they are ranked.
+    near = hashes.join(F.broadcast(sizes), "label").where((F.col("pick") / 2.0**64 + 0.5) * F.col("n") <= 2 * most)
+    place = F.row_number().over(Window.partitionBy("label").orderBy("pick"))
+    picks = near.withColumn("place", place).where(F.col("place") <= most).select("label", "pick")
+    # A sampled text gives up to 4,096 characters: training needs variety, not length.
+    rows = known.join(F.broadcast(picks), ["label", "pick"], "left_semi")
+    return rows.select("pick", F.substring("text", 1, 4096).alias("text"), "label").distinct()
+
+
 def fit_languages(
-    documents: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang", per_language: int = 300,
-    most_languages: int = 64,
+    documents: DataFrame, text: str = "text", label: str = "lang", per_language: int = 300
 ) -> LanguageModel | None:
-    """Train on at most ``per_language`` labelled rows of each language.
+    """Train on at most ``per_language`` texts of each language that occurs as a label.
 
-    Of more than ``most_languages`` labels the most frequent are learnt.
     None if no row has a label and a text.
     """
-    known = documents.where(F.col(label).isNotNull() & (F.length(text) > 0))
-    counted = known.groupBy(label).count().orderBy(F.desc("count"), label).limit(most_languages)
-    rows = sample_labelled(known, key, label, [r[0] for r in counted.collect()], per_language)
-    # A sampled text gives up to 4,096 characters: training needs variety, not length.
-    sample = rows.select(key, F.substring(text, 1, 4096).alias("text"), F.col(label).alias("label")).collect()
-    sample.sort(key=lambda row: (row[0], row[1], row[2]))
+    sample = sorted(tuple(row) for row in sample_languages(documents, text, label, per_language).collect())
     return train([row[1].encode() for row in sample], [row[2] for row in sample]) if sample else None
 
 
