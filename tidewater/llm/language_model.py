@@ -6,7 +6,8 @@ they end, and inside such a group a token's share follows its count.  The networ
 the probability of the next token's class and, for a frequent token, of the token
 within its class, so a step computes two small softmaxes instead of one over all words.
 It reads a text in windows and carries its state from one window to the next, so
-a text of any length is scored whole.
+a text of any length is scored whole.  It learns from all training texts in the tasks
+that read them; between rounds the tasks' weights are averaged.
 
 Two sums need the count of rare tokens.  Counts of the ``KNOWN`` most frequent tokens
 travel with the tasks; the few tokens beyond them are joined with the table of all
@@ -19,6 +20,8 @@ gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 from heapq import heapify, heapreplace
 
@@ -35,6 +38,8 @@ KNOWN = 1 << 18  # tokens whose counts every task holds
 FREQUENT = 2000  # tokens with output weights of their own
 CLASSES = 32  # of frequent tokens, and as many of the others
 STEPS = 32  # tokens in a window
+ROUNDS = 4  # of training, after each of which the tasks' weights are averaged
+PIECES = 64  # in which weights travel, so that many tasks share the averaging
 END = np.uint64(0)
 _BREAKS = byte_set(WHITE_SPACE)
 _SLOTS = (1 << 20) - 1
@@ -208,26 +213,36 @@ class LanguageModel:
                 grads["words"][words], grads["word_bias"][words] = shares @ here.T, shares.sum(axis=1, keepdims=True)
         return logs if grads is None else (logs, back)
 
-    def train(self, symbols: np.ndarray, counts: np.ndarray, lanes: int = 128, passes: int = 1) -> None:
+    def weights(self) -> dict[str, np.ndarray]:
+        return {f"layer.{k}": w for k, w in self.layer.items()} | self.out
+
+    def with_weights(self, flat: np.ndarray) -> LanguageModel:
+        """A model with the same vocabulary and the weights ``flat``, all arrays end to end."""
+        model, old = copy(self), self.weights()
+        parts = np.split(flat.astype("f4"), np.cumsum([w.size for w in old.values()])[:-1])
+        new = {k: part.reshape(w.shape).copy() for (k, w), part in zip(old.items(), parts)}
+        model.layer = {k: new[f"layer.{k}"] for k in self.layer}
+        model.out = {k: new[k] for k in self.out}
+        return model
+
+    def flat_weights(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights().values()])
+
+    def train(self, symbols: np.ndarray, counts: np.ndarray, adam: gru.Adam, rate: float, lanes: int = 128) -> None:
         """Truncated backpropagation through time over whole texts, window by window."""
-        weights = {f"layer.{k}": w for k, w in self.layer.items()} | self.out
-        adam, plan = gru.Adam(weights), plan_lanes(counts, lanes)
-        units = self.layer["recur"].shape[1]
-        total, done = passes * len(plan.begin), 0
-        for _ in range(passes):
-            state = np.zeros((units, plan.begin.shape[1]), "f4")
-            for active, fresh, inputs, places, real in _windows(plan, symbols):
-                begin = np.where(fresh, 0, state[:, active]).astype("f4")
-                states, tape = gru.unroll(self.layer, inputs, begin)
-                grads: dict[str, np.ndarray] = {}
-                flat = states[1:].transpose(1, 0, 2)[:, real]
-                _, back = self._judge(flat, symbols[places[real]], grads)
-                onto = np.zeros((units, *real.shape), "f4")
-                onto[:, real] = back
-                grads |= {f"layer.{k}": g for k, g in gru.gradients(self.layer, inputs, states, tape, onto.transpose(1, 0, 2)).items()}
-                done += 1
-                adam.update({k: g / real.sum() for k, g in grads.items()}, rate=0.01 * (1 - 0.9 * done / total))
-                state[:, active] = states[-1]
+        plan, units = plan_lanes(counts, lanes), self.layer["recur"].shape[1]
+        state = np.zeros((units, plan.begin.shape[1]), "f4")
+        for active, fresh, inputs, places, real in _windows(plan, symbols):
+            begin = np.where(fresh, 0, state[:, active]).astype("f4")
+            states, tape = gru.unroll(self.layer, inputs, begin)
+            grads: dict[str, np.ndarray] = {}
+            flat = states[1:].transpose(1, 0, 2)[:, real]
+            _, back = self._judge(flat, symbols[places[real]], grads)
+            onto = np.zeros((units, *real.shape), "f4")
+            onto[:, real] = back
+            grads |= {f"layer.{k}": g for k, g in gru.gradients(self.layer, inputs, states, tape, onto.transpose(1, 0, 2)).items()}
+            adam.update({k: g / real.sum() for k, g in grads.items()}, rate=rate)
+            state[:, active] = states[-1]
 
     def log10(self, symbols: np.ndarray, counts: np.ndarray, lanes: int = 512) -> np.ndarray:
         """log10 probability of each text, up to the shares of rare tokens inside their groups."""
@@ -246,20 +261,49 @@ class LanguageModel:
         return out / np.log(10)
 
 
-def fit_language_model(training: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 2500) -> tuple[LanguageModel, DataFrame]:
-    """Count all training texts and fit the network on ``sample`` of them, chosen by the hash of their key.
+def train_round(model: LanguageModel, texts: DataFrame, rate: float) -> LanguageModel:
+    """Train on all ``texts`` where they lie: the mean of the tasks' weights, by the tokens each has read."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, read = model.with_weights(model.flat_weights()), 0
+        adam = gru.Adam(own.weights())
+        for batch in batches:
+            if batch.num_rows:
+                hashes, groups, sizes = tokens_of(*flat_bytes(batch.column(0)))
+                own.train(own.symbols(own.vocabulary.find(hashes), groups), sizes, adam, rate)
+                read += len(hashes)
+        if read:
+            pieces = [piece.tobytes() for piece in np.array_split(own.flat_weights(), PIECES)]
+            columns = [pa.array(range(PIECES), pa.int32()), pa.array([read] * PIECES, pa.int64()), pa.array(pieces)]
+            yield pa.RecordBatch.from_arrays(columns, ["piece", "n", "weights"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        read: dict[int, int] = {}
+        for batch in batches:
+            for piece, n, weights in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                sums[piece] = sums.get(piece, 0) + n * np.frombuffer(weights, "f4").astype(float)
+                read[piece] = read.get(piece, 0) + n
+        means = [(sums[piece] / read[piece]).astype("f4").tobytes() for piece in sums]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["piece", "weights"])
+
+    learnt = texts.mapInArrow(learn, "piece int, n bigint, weights binary").withColumn("task", F.spark_partition_id())
+    # In a fixed order, sums of fractions are the same in every run.
+    learnt = learnt.repartition("piece").sortWithinPartitions("piece", "task").select("piece", "n", "weights")
+    pieces = sorted(tuple(row) for row in learnt.mapInArrow(average, "piece int, weights binary").collect())
+    return model.with_weights(np.frombuffer(b"".join(w for _, w in pieces), "f4")) if pieces else model
+
+
+def fit_language_model(training: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[LanguageModel, DataFrame]:
+    """Count all training texts and fit the network on all of them, each read whole in one of ``ROUNDS`` rounds.
 
     Returns the model and the stored table of token counts.
     """
     counts = stash(count_tokens(training, text), "token-counts")
     model = LanguageModel(read_vocabulary(counts))
-    picks = [r[0] for r in training.select(key).orderBy(F.xxhash64(key), key).limit(sample).collect()]
-    # A sampled text gives up to 8,192 characters, so the sample is bounded.
-    rows = training.where(F.col(key).isin(picks)).select(key, F.substring(text, 1, 8192))
-    texts = [t or "" for _, t in sorted(rows.collect(), key=lambda r: (r[0], r[1] or ""))]
-    if texts:
-        hashes, groups, sizes = tokens_of(*flat_bytes(pa.array(texts)))
-        model.train(model.symbols(model.vocabulary.find(hashes), groups), sizes)
+    turn = F.pmod(F.xxhash64(key), F.lit(ROUNDS))
+    for number in range(ROUNDS):
+        model = train_round(model, training.where(turn == number).select(text), 0.01 * (1 - 0.9 * number / ROUNDS))
     return model, counts
 
 
