@@ -69,9 +69,9 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -6, 6)))
 
 
-def train(texts: list[str], labels: list[int], share: float) -> QualityModel:
-    """Fit on labelled texts; ``share`` is the share of label 1 among all labels."""
-    raw, y = features(pa.array(texts, pa.string())), np.array(labels, float)
+def train(raw: np.ndarray, labels: list[int], share: float) -> QualityModel:
+    """Fit on the features of labelled texts; ``share`` is the share of label 1 among all labels."""
+    y = np.array(labels, float)
     centre, scale = raw.mean(axis=0), raw.std(axis=0) + 1e-3
     x = np.clip((raw - centre) / scale, -8, 8)
     a = np.column_stack([x, x * x, np.ones(len(x))])
@@ -85,6 +85,17 @@ def train(texts: list[str], labels: list[int], share: float) -> QualityModel:
     return QualityModel(centre, scale, w)
 
 
+def text_features(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, figures) of every row, from its whole text."""
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+
+    def read(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = pa.array(features(batch.column(1)).tolist(), pa.list_(pa.float64()))
+        return pa.RecordBatch.from_arrays([batch.column(0), found], ["key", "figures"])
+
+    return map_arrow(rows, read, f"key {rows.schema['key'].dataType.simpleString()}, figures array<double>")
+
+
 def fit_quality(
     documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
     per_class: int = 2000,
@@ -96,10 +107,9 @@ def fit_quality(
         return None
     sides = [{r[0] for r in sample_labelled(known, key, label, [c], per_class).select(key).collect()} for c in (0, 1)]
     rows = documents.where(F.col(key).isin([*sides[0], *sides[1]]))
-    # A sampled text gives up to 20,000 characters, so the sample is bounded.
-    sample = sorted(rows.select(key, F.coalesce(F.substring(text, 1, 20_000), F.lit(""))).collect())
+    sample = sorted(tuple(row) for row in text_features(rows, key, text).collect())
     y = [int(k in sides[1]) for k, _ in sample]
-    return train([t for _, t in sample], y, total[1] / sum(total.values())) if 0 < sum(y) < len(y) else None
+    return train(np.array([x for _, x in sample]), y, total[1] / sum(total.values())) if 0 < sum(y) < len(y) else None
 
 
 def _logit(p: Column) -> Column:
