@@ -12,10 +12,13 @@ from tidewater.llm import (
     decontaminate,
     language,
     language_model,
+    minhash,
+    negatives,
     phrases,
     quality,
     shards,
     simhash,
+    spelling,
     toxicity,
     wrappers,
 )
@@ -99,3 +102,21 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles; one of each group is kept."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, percent=85)
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with every seventh label moved on as if it were mistaken."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").withColumn("label", label)
+    rows = negatives.clean_vectors(vectors, "vec_id", "embedding", "label")
+    return negatives.mine_hard_negatives(rows, vectors.where("vec_id % 50 = 0").select(F.col("vec_id").alias("id")))
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with the frequent word that each is probably a misspelling of."""
+    return spelling.spelling_variants(spelling.corpus_words(read_table(spark, tables_dir, "documents")))
