@@ -28,7 +28,7 @@ def _jaccard_groups(rows, shingle, percent):
     return {key: (len(s), least[g]) for (key, _), s, g in zip(rows, sets, group)}
 
 
-@pytest.mark.parametrize("most", [10_000, 8])
+@pytest.mark.parametrize("most", [2_000_000, 150])
 def test_near_duplicates_are_those_of_all_pairs(spark, most):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(300)]

@@ -4,17 +4,19 @@ A document's set holds its distinct word shingles.  Two documents link if the
 Jaccard similarity of their sets reaches a threshold; linked documents form components.
 
 1. Documents with equal sets are one entry from the start.  Each entry has a signature
-   of minimum hashes, cut into bands; entries that agree on a band share a bucket.
-2. Inside a bucket a pair is compared one batch of the signature at a time.  After each
-   batch the agreements so far bound the posterior probability that the similarity
-   reaches the threshold; a pair below the chosen miss probability is dropped.
+   of minimum hashes, cut into bands; entries that agree on a band share a bucket, and
+   buckets with a common entry form a cloud.  A pair just at the default threshold shares
+   no band with a chance of one in a million.
+2. A task takes a whole cloud, or a single bucket of a cloud that is too large, and
+   compares its pairs one batch of the signature at a time.  After each batch the
+   agreements so far bound the posterior probability that the similarity reaches the
+   threshold; a pair below the chosen miss probability is dropped.
 3. Surviving pairs are confirmed on the full sets, made again from the whole texts.
 
-Entries that confirmed links already connect need no further comparison, so a large
-group of copies costs about one comparison for each member instead of one for each pair.
-Steps 2 and 3 are repeated over the buckets that still hold several components, with
-more partners for each entry every time, until no untested pair survives.  A pair just
-at the default threshold shares no band with a chance of one in a million.
+Entries that confirmed links already connect are not compared again, so a large group of
+close copies costs about one comparison for each member instead of one for each pair.
+A bucket that is too large for one task is dealt into parts.  Its least entry meets all
+parts first, and what that does not connect meets them in a second pass.
 
 Defined results: texts without words have an empty set and link with nothing; rows that
 repeat a key are one document, linked by any of its texts; a null key takes the component
@@ -120,127 +122,96 @@ def _with_sets(documents: DataFrame, key: str, text: str, shingle: int) -> DataF
     return map_arrow(documents.select(key, text), compute, layout)
 
 
-def survivors(
-    marks: np.ndarray, sizes: np.ndarray, roots: np.ndarray, refused: set[tuple[int, int]],
-    bounds: list[int], threshold: float, partners: int,
-) -> list[tuple[int, int]]:
-    """Pairs (i, j), i < j, of different roots that pass every look at the posterior.
-
-    Each j gets its first ``partners`` such i at most.  ``refused`` pairs are left out.
-    """
-    found, got = [], np.zeros(len(marks), int)
-    todo = np.arange(1, len(marks))
-    for i in range(len(marks) - 1):
-        todo = todo[(todo > i) & (got[todo] < partners)]
-        if not len(todo):
+class _Sets:
+    """Full sets as numbers from zero on, to count what one set shares with many others."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        self.ends = np.cumsum(np.r_[0, self.sizes])
+        self.flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        self.marked = np.zeros(int(self.flat.max()) + 1, bool)
+
+    def shared(self, i: int, others: np.ndarray) -> np.ndarray:
+        """The size of the intersection of set i with each of the others."""
+        own = self.flat[self.ends[i] : self.ends[i + 1]]
+        self.marked[own] = True
+        size = self.sizes[others]
+        first = np.cumsum(size) - size
+        hits = self.marked[self.flat[np.arange(int(size.sum())) + np.repeat(self.ends[others] - first, size)]]
+        self.marked[own] = False
+        return np.add.reduceat(hits, first, dtype=np.int64)
+
+
+def link_sets(sets: list[np.ndarray], marks: np.ndarray, roots: np.ndarray, bounds: list[int], percent: int) -> list[tuple[int, int]]:
+    """Confirmed links (i, j) that connect all near sets; equal ``roots`` are connected already."""
+    full, found, roots = _Sets(sets), [], roots.copy()
+    sizes, apart = full.sizes, np.arange(len(sets))
+    for i in range(len(sets) - 1):
+        if i % 64 == 0 and (roots == roots[0]).all():
             break
-        near = todo[roots[todo] != roots[i]]
+        near = apart[i + 1 :][roots[i + 1 :] != roots[i]]
         # The sizes alone bound the similarity.
-        near = near[np.minimum(sizes[near], sizes[i]) >= threshold * np.maximum(sizes[near], sizes[i])]
+        near = near[100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])]
         equal = np.zeros(len(near), int)
         for step, bound in enumerate(bounds):
+            if not len(near):
+                break
             span = slice(step * BATCH, (step + 1) * BATCH)
             equal = equal + (marks[near, span] == marks[i, span]).sum(axis=1)
             near, equal = near[equal >= bound], equal[equal >= bound]
-        for j in near.tolist():
-            if (i, j) not in refused:
-                found.append((i, j))
-                got[j] += 1
+        if len(near):
+            shared = full.shared(i, near)
+            near = near[100 * shared >= percent * (sizes[near] + sizes[i] - shared)]
+            found += [(i, j) for j in near.tolist()]
+            roots[np.isin(roots, roots[near])] = roots[i]
     return found
 
 
-def _propose(members: DataFrame, kind: str, threshold: float, miss: float, partners: int) -> DataFrame:
-    """Untested pairs (a, b) between different components within a bucket part.
+def _link(rows: DataFrame, kind: str, shingle: int, percent: int, miss: float, most: int) -> DataFrame:
+    """Confirmed links (a, b) within every part of a unit.
 
-    ``members`` has (bucket, part, entry, root, n_shingles, signature, refused).
+    ``rows`` has (unit, part, guest, entry, root, signature, text).  A part holds its own rows
+    in memory; guests from other parts pass by in blocks.
     """
-    bounds = fewest_agreements(threshold, miss)
-
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        entries, bucket, part = rows.column("entry"), rows.column("bucket").to_numpy(), rows.column("part").to_numpy()
-        edges = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1]), True])
-        marks = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(len(rows), -1)
-        sizes = rows.column("n_shingles").to_numpy()
-        roots = rows.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
-        refused = rows.column("refused").to_pylist()
-        one, other = [], []
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            tested = set()
-            if any(refused[a:b]):
-                place = {}
-                for i, e in enumerate(entries.slice(a, b - a).to_pylist()):
-                    place.setdefault(e, []).append(i)
-                tested = {
-                    (min(i, j), max(i, j))
-                    for i in range(b - a) for e in refused[a + i] or [] for j in place.get(e, [])
-                }
-            for i, j in survivors(marks[a:b], sizes[a:b], roots[a:b], tested, bounds, threshold, partners):
-                one.append(a + i)
-                other.append(a + j)
-        ends = [entries.take(pa.array(x, pa.int64())).combine_chunks() for x in (one, other)]
-        return pa.RecordBatch.from_arrays(ends, ["a", "b"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        for batch in batches:
-            fresh = pa.Table.from_batches([batch])
-            held = fresh if held is None else pa.concat_tables([held, fresh])
-            bucket, part = held.column("bucket").to_numpy(), held.column("part").to_numpy()
-            edge = np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1]))
-            if len(held) >= 20_000 and len(edge):  # the last part may go on in the next batch
-                yield pairs(held.slice(0, int(edge[-1]) + 1))
-                held = held.slice(int(edge[-1]) + 1)
-        if held is not None and len(held):
-            yield pairs(held)
-
-    dealt = members.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "entry")
-    return dealt.mapInArrow(run, f"a {kind}, b {kind}").where("a <> b").distinct()
-
+    bounds = fewest_agreements(percent / 100, miss)
 
-def _confirm(pairs: DataFrame, texts: DataFrame, kind: str, shingle: int, percent: int, most: int) -> DataFrame:
-    """(a, b, near) for every pair: whether the full sets of their texts are near.
-
-    The pairs of one ``a`` are dealt into parts of about ``most``, so its text is sent once
-    for each part and no task holds more than one set beside the batch it reads.
-    """
-    parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / most).alias("parts"))
-    dealt = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"))
-    text = texts.select(F.col("entry").alias("of"), "text")
-    none = F.lit(None).cast(kind)
-    hubs = dealt.select("a", "part").distinct().join(text, F.col("a") == F.col("of")).select("a", "part", none.alias("b"), "text")
-    others = dealt.join(text, F.col("b") == F.col("of")).select("a", "part", "b", "text")
-    rows = hubs.unionAll(others).repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
+    def search(held: list[tuple], guests: list[tuple], entry_type: pa.DataType) -> pa.RecordBatch:
+        entries, roots, marks, sets = zip(*held, *guests)
+        codes = pa.array(roots).dictionary_encode().indices.to_numpy()
+        found = link_sets(list(sets), np.frombuffer(b"".join(marks), np.uint16).reshape(len(marks), -1), codes, bounds, percent)
+        return pa.RecordBatch.from_arrays([pa.array([entries[f[i]] for f in found], entry_type) for i in (0, 1)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, hub = None, []
+        now, held, guests, weight, searched = None, [], [], 0, False
         for batch in batches:
-            keys = list(zip(batch.column("a").to_pylist(), batch.column("part").to_pylist()))
-            near: list[bool | None] = []
-            hubs_here = batch.column("b").is_null().to_pylist()
-            for place, is_hub, own in zip(keys, hubs_here, shingle_sets(batch.column("text"), shingle)):
-                if place != now:
-                    now, hub = place, []
-                if is_hub:
-                    hub.append(own)
-                    near.append(None)
-                    continue
-                shared = [len(np.intersect1d(own, h, assume_unique=True)) for h in hub]
-                near.append(any(100 * s >= percent * (len(own) + len(h) - s) for s, h in zip(shared, hub)))
-            out = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(near, pa.bool_())], ["a", "b", "near"])
-            yield out.filter(out.column("near").is_valid())
-
-    return rows.mapInArrow(run, f"a {kind}, b {kind}, near boolean").groupBy("a", "b").agg(F.max("near").alias("near"))
+            entry_type = batch.schema.field("entry").type
+            places = zip(batch.column("unit").to_pylist(), batch.column("part").to_pylist())
+            columns = (batch.column(c).to_pylist() for c in ("guest", "entry", "root", "signature"))
+            for place, guest, entry, root, mark, own in zip(places, *columns, shingle_sets(batch.column("text"), shingle)):
+                if place != now or weight > most and guest:
+                    if len(held) + len(guests) > 1 and (guests or not searched):
+                        yield search(held, guests, entry_type)
+                    searched, guests, weight = True, [], 0
+                    if place != now:
+                        now, held, searched = place, [], False
+                (guests if guest else held).append((entry, root, mark, own))
+                weight += len(own) if guest else 0
+        if len(held) + len(guests) > 1 and (guests or not searched):
+            yield search(held, guests, entry_type)
+
+    dealt = rows.repartition("unit", "part").sortWithinPartitions("unit", "part", "guest", "entry")
+    return dealt.mapInArrow(run, f"a {kind}, b {kind}").where("a <> b")
 
 
 def near_duplicates(
     documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80,
-    miss: float = 1e-6, most: int = 10_000,
+    miss: float = 1e-6, most: int = 2_000_000,
 ) -> DataFrame:
     """(key, n_shingles, component_id, kept) of every row; a component is named after its least key.
 
     Sets are near if 100 * intersection >= ``percent`` * union.  ``miss`` bounds the
-    probability of dropping a near pair at one look; a bucket of over ``most`` entries is
-    dealt into parts, and what may still link across parts goes to each of them.
+    probability of dropping a near pair at one look; ``most`` bounds the shingles of the
+    sets that a task holds, a single longer text aside.
     """
     kind = documents.schema[key].dataType.simpleString()
     rows = stash(_with_sets(documents, key, text, shingle), "minhash-sets")
@@ -248,44 +219,37 @@ def near_duplicates(
     equal = stash(equal.where(F.col("entry").isNotNull() & (F.col("n") > 1)).drop("n"), "equal-sets")
     named = rows.join(equal, ["d1", "d2"], "left").withColumn("entry", F.coalesce("entry", key))
     banded = named.where(F.col(key) == F.col("entry")).select("entry", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("entry").alias("low"), F.max("entry").alias("high"))
-    shared = shared.where("low <> high").select("bucket")
-    members = stash(banded.join(shared, "bucket", "left_semi").distinct(), "shared-buckets")
-    known = members.select("entry").distinct()
-    texts = documents.select(F.col(key).alias("entry"), F.col(text).alias("text"))
-    texts = stash(texts.join(known, "entry", "left_semi"), "candidate-texts")
+    shared = banded.groupBy("bucket").agg(F.min("entry").alias("low"), F.max("entry").alias("high")).where("low <> high")
+    members = stash(banded.join(shared.select("bucket", "low"), "bucket").distinct(), "shared-buckets")
+    clouds = stash(connected_components(members, "entry", "low").withColumnRenamed("root", "cloud"), "clouds")
     marks = rows.where("n_shingles > 0").select(F.col(key).alias("entry"), "n_shingles", "signature")
-    marks = stash(marks.join(known, "entry", "left_semi"), "candidate-signatures")
-
-    roots, tested, partners = None, None, 1
-    while True:
-        now = members.withColumn("root", F.col("entry"))
-        if roots is not None:
-            now = members.join(roots, F.col("entry") == F.col("node"), "left").select(
-                "bucket", "entry", F.coalesce("root", "entry").alias("root")
-            )
-        size = now.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("size"), F.min("root").alias("least"), F.max("root").alias("greatest")
-        ).where("least <> greatest")
-        parts = F.ceil(F.col("size") / most).cast("int")
-        # First only the least entry of a bucket meets all others; later all that it did not connect do.
-        everywhere = F.col("root") == F.col("least") if tested is None else F.col("root") != F.col("least")
-        places = F.when(everywhere, F.sequence(F.lit(0), parts - 1)).otherwise(
-            F.array(F.pmod(F.xxhash64("entry"), parts).cast("int"))
-        )
-        now = now.join(size, "bucket").select("bucket", "entry", "root", F.explode(places).alias("part")).join(marks, "entry")
-        if tested is None:
-            now = now.withColumn("refused", F.lit(None).cast(f"array<{kind}>"))
-        else:
-            refused = tested.where("not near").groupBy(F.col("b").alias("entry")).agg(F.collect_set("a").alias("refused"))
-            now = now.join(refused, "entry", "left")
-        pairs = stash(_propose(now, kind, percent / 100, miss, partners), "candidate-pairs")
-        if tested is not None and pairs.isEmpty():
-            break
-        found = stash(_confirm(pairs, texts, kind, shingle, percent, 256), "tested-pairs")
-        tested = found if tested is None else tested.unionAll(found)
-        roots = connected_components(tested.where("near"), "a", "b")
-        partners *= 4
+    texts = documents.select(F.col(key).alias("entry"), F.col(text).alias("text"))
+    # Rows that repeat a key pair each of its signatures with each of its texts, which loses no link.
+    held = marks.join(clouds, F.col("entry") == F.col("node")).drop("node")
+    held = stash(held.join(texts, "entry"), "candidates")
+    weight = held.groupBy("cloud").agg(F.sum("n_shingles").alias("weight"))
+    sized = held.select("entry", "cloud", "n_shingles").join(weight, "cloud")
+    whole = sized.where(F.col("weight") <= most).select(F.xxhash64("cloud").alias("unit"), "entry", "n_shingles")
+    parted = sized.where(F.col("weight") > most).join(members, "entry").select(F.col("bucket").alias("unit"), "entry", "n_shingles")
+    units = stash(whole.unionAll(parted).distinct(), "units")
+
+    def links(now: DataFrame, first: bool) -> DataFrame:
+        size = now.groupBy("unit").agg(
+            F.ceil(F.sum("n_shingles") / most).cast("int").alias("parts"), F.min("root").alias("least"), F.max("root").alias("greatest")
+        ).where("least <> greatest" if first else "least <> greatest and parts > 1")
+        own = F.pmod(F.xxhash64("entry"), F.col("parts")).cast("int")
+        travels = F.col("root") == F.col("least") if first else F.col("root") != F.col("least")
+        places = F.when(travels, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))
+        dealt = now.join(size, "unit").select("unit", "entry", "root", own.alias("own"), F.explode(places).alias("part"))
+        dealt = dealt.withColumn("guest", F.col("part") != F.col("own")).join(held.select("entry", "signature", "text"), "entry")
+        return stash(_link(dealt, kind, shingle, percent, miss, most), "confirmed-links")
+
+    found = links(units.withColumn("root", F.col("entry")), first=True)
+    roots = connected_components(found, "a", "b")
+    connected = units.join(roots, F.col("entry") == F.col("node"), "left").withColumn("root", F.coalesce("root", "entry"))
+    more = links(connected.drop("node"), first=False)
+    if not more.isEmpty():
+        roots = connected_components(found.unionAll(more), "a", "b")
     component = F.coalesce("root", "entry")
     return named.join(roots, F.col("entry") == F.col("node"), "left").select(
         key, "n_shingles", component.alias("component_id"), F.coalesce(F.col(key) == component, F.lit(False)).alias("kept")
