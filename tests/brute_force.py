@@ -19,8 +19,8 @@ def _is_number(v) -> bool:
 def _ident(v):
     if isinstance(v, bool) or v is None:
         return None
-    if isinstance(v, (int, float)) and not (isinstance(v, float) and math.isnan(v)):
-        return int(v) if int(v) != 0 else None
+    if isinstance(v, (int, float)) and math.isfinite(v) and v == int(v):
+        return int(v) or None
     return None
 
 

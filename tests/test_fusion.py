@@ -167,3 +167,30 @@ def test_text_behind_a_frame_makes_it_invalid(spark):
     values = [frame, f" {frame} ", f"{frame} trailing", frame * 2, f"{frame},{frame}", f"{frame}],[1", f"[{frame}]", None]
     rows = decode_frames(spark.createDataFrame(list(enumerate(values)), "seq bigint, value string"))
     assert [r.reject_reason for r in rows.orderBy("seq").collect()] == [None, None] + ["invalid_json"] * 6
+
+
+def test_any_field_name_and_number_of_fields(spark):
+    # Messages made up for the test.
+    odd = ['a"b', 'A"b', "a.b", "a'b", "\\", "é", "", "$"]
+    payloads = [{f"f{i}": i for i in range(5000)}, {k: [k] for k in odd}, {"f7": None, 'a"b': {"x": 1.5}}]
+    rows = spark.createDataFrame(
+        [(i * 10, 5, "P", json.dumps(p)) for i, p in enumerate(payloads)], "seq bigint, user_id bigint, message_type string, p string"
+    ).select("seq", "user_id", "message_type", F.parse_json("p").alias("payload"))
+    want = {"UserID": 5} | payloads[0] | payloads[1] | payloads[2]
+    for width in (1000, 10):
+        assert json.loads(fuse_running(rows, chunk_width=width).where("seq = 20").first().state) == want
+    assert json.loads(fusion.fuse_latest(rows).first().state) == want
+
+
+def test_repeated_keys_and_keys_that_are_no_whole_numbers(spark):
+    # Frames made up for the test.
+    def frame(payload):
+        return '{"MessageType": "PositionReport", "Message": {"PositionReport": %s}}' % payload
+
+    values = [
+        '{"UserID": 4, "Sog": 1, "Sog": 2}', '{"UserID": true}', '{"UserID": 5.7}', '{"UserID": "12"}', '{"UserID": 6.0}',
+        '{"UserID": 0.5, "UserIdentifier": 9}',
+    ]
+    frames_df = spark.createDataFrame([(i, frame(v)) for i, v in enumerate(values)], "seq bigint, value string")
+    got = {r.seq: (r.user_id, r.sog) for r in fuse_running(accepted_messages(frames_df)).collect()}
+    assert got == {0: (4, 2.0), 4: (6, None), 5: (9, None)}

@@ -67,7 +67,7 @@ def running_vessel_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def final_vessel_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final merged state of every vessel."""
-    return fusion.fuse_latest(accepted(spark, tables_dir))
+    return fusion.fuse_latest(accepted_stored(spark, tables_dir))
 
 
 def fastest_flags(

@@ -47,6 +47,8 @@ def decode_frames(frames: DataFrame, value: str = "value") -> DataFrame:
     The frame is parsed once; each later step reads the parsed value.
     """
     others = [c for c in frames.columns if c != value]
+    # A key that an object repeats has its last value, as in most JSON readers.
+    frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops behind the first value, so the frame is read as the first of
     # two array elements: text or a second value behind it then breaks the array.
     parsed = frames.select(
@@ -155,10 +157,11 @@ def filter_bounding_boxes(
 
 
 def vessel_key() -> Column:
-    """``UserID``, or ``UserIdentifier`` when that is missing, null or 0."""
+    """``UserID``, or ``UserIdentifier`` when that is missing, null or 0; only whole JSON numbers are keys."""
     def ident(name: str) -> Column:
-        v = F.try_variant_get(F.col("payload"), field_path(name), "bigint")
-        return F.nullif(v, F.lit(0))
+        whole = F.try_variant_get(F.col("payload"), field_path(name), "bigint")
+        number = payload_number(name)
+        return F.when((number == F.floor(number)) & (whole != 0), whole)
 
     return F.coalesce(ident("UserID"), ident("UserIdentifier"))
 
