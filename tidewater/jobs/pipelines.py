@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import refresh
 from tidewater.plans.catch_up import catch_up
 from tidewater.plans.chain import Chain
-from tidewater.plans.fusion import fuse_latest, fuse_running
+from tidewater.plans.fusion import fuse_latest, fuse_running, with_typed_state
 from tidewater.plans.gold_history import gold_history_by_day
 from tidewater.operators import keep_where
 from tidewater.plans.ingest import IngestPaths, ingest_frames
@@ -30,7 +30,7 @@ from tidewater.sources import register
 from tidewater.sources.frames import accepted_messages, classify_frames
 from tidewater.sources.tables import Lookups, read_frames, read_table
 from tidewater.sources.warehouse import read_warehouse, rebuild_structs, write_warehouse
-from tidewater.streaming.fusion import FusionStore, with_typed_state
+from tidewater.streaming.fusion import FusionStore
 from tidewater.streaming.ingest import start_fusion, start_ingest
 from tidewater.streaming.snapshots import current_records, start_snapshot_load
 from tidewater.streaming.traffic import hourly_traffic, start_traffic
@@ -98,7 +98,7 @@ def stream_vessel_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, cp = os.path.join(root, "states"), os.path.join(root, "checkpoint")
     for _ in range(2):
         _await([start_fusion(spark, landing, out, cp, max_files_per_trigger=1, file_glob=glob)])
-    return with_typed_state(FusionStore(spark, out).current())
+    return with_typed_state(FusionStore(spark, out).states())
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
             spark, landing, paths, os.path.join(root, "checkpoint"),
             max_files_per_trigger=1, file_glob=glob,
         ))
-    snaps = files.read_snapshots(spark, paths.snapshots)
+    snaps = files.read_snapshots(spark, paths.snapshots, paths.corrections)
     return with_typed_state(snaps)
 
 

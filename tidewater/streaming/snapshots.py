@@ -3,9 +3,8 @@
 Only files not read before are picked up (the checkpoint's file log records
 them).  Each micro-batch is stamped with lineage (load time, generation,
 record id, file path and file time) and its newest record per vessel is
-written as one delta under ``batch_id=<id>``.  The raw table is the newest
-record per vessel over all deltas: writes stay proportional to the batch,
-and the read keeps only one row per vessel per task before its shuffle.
+added to the table, which merges its additions now and then: writes stay
+proportional to the batch, and reads to the fleet.
 """
 
 from __future__ import annotations
@@ -16,9 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators import latest_per_key
+from tidewater.operators.merged import NewestRows
 from tidewater.schemas import PAYLOAD_COLUMNS, PAYLOAD_SCHEMA
 
+LINEAGE = (
+    "source_file_url string, source_file_modified timestamp, line_order bigint, extracted_at timestamp, "
+    "generation_id bigint, raw_id string, batch_id bigint"
+)
+
 
 def _load_order() -> list[Column]:
     return [
@@ -51,6 +55,11 @@ def stamp_lineage(batch: DataFrame, generation_id: int) -> DataFrame:
     )
 
 
+def _table(spark: SparkSession, target: str) -> NewestRows:
+    payload = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PAYLOAD_SCHEMA.fields)
+    return NewestRows(spark, target, f"{payload}, {LINEAGE}", ["UserID"], _load_order)
+
+
 def start_snapshot_load(
     spark: SparkSession,
     landing: str,
@@ -59,7 +68,7 @@ def start_snapshot_load(
     generation_id: int = 0,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Load newly landed snapshot files into the raw table's delta folder."""
+    """Load newly landed snapshot files into the raw table in folder ``target``."""
     reader = spark.readStream.schema(PAYLOAD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -69,15 +78,10 @@ def start_snapshot_load(
         F.col("_metadata.file_modification_time").alias("source_file_modified"),
     )
 
+    table = _table(spark, target)
+
     def load(batch: DataFrame, batch_id: int) -> None:
-        stamped = stamp_lineage(batch, generation_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        newest = latest_per_key(stamped, ["UserID"], _load_order())
-        (
-            newest.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(target)
-        )
+        table.add(stamp_lineage(batch, generation_id).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     return (
         stream.writeStream.foreachBatch(load)
@@ -89,4 +93,4 @@ def start_snapshot_load(
 
 def current_records(spark: SparkSession, target: str) -> DataFrame:
     """The raw table: the newest loaded record per vessel."""
-    return latest_per_key(spark.read.parquet(target), ["UserID"], _load_order())
+    return _table(spark, target).current()
