@@ -7,7 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tidewater.operators.merged import NewestRows
+from tidewater.operators.upsert import HashedTable
 from tidewater.plans.loads import RawTable
+from tidewater.sources.register import audit_field_counts, read_lines
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -48,3 +50,31 @@ def test_merging_keeps_rows_and_bounds_what_is_read(spark):
     assert table.merged_through() == 5
     table.add(spark.createDataFrame([(0, 6)], "k bigint, at bigint"), 6)  # repeated after a failure
     assert table.current().where("k = 0").first()["at"] == 6
+
+
+def test_an_upsert_rewrites_only_partitions_whose_keys_arrive(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    first = spark.createDataFrame([(k, f"old{i}") for k in [*range(50), None] for i in range(2)], "k bigint, v string")
+    table = HashedTable(spark, root, "k", first.schema, partitions=16)
+    table.create(first)
+    before = {f: set(os.listdir(os.path.join(root, f))) for f in os.listdir(root) if f.startswith("key_hash")}
+    assert table.upsert(spark.createDataFrame([], first.schema)) == 0
+    assert table.upsert(spark.createDataFrame([(3, "new"), (3, "twin"), (99, "added")], first.schema)) <= 2
+    same = [f for f in before if set(os.listdir(os.path.join(root, f))) == before[f]]
+    assert len(same) >= len(before) - 2
+    want = [(r.k, r.v) for r in first.collect() if r.k != 3] + [(3, "new"), (3, "twin"), (99, "added")]
+    assert sorted(map(repr, want)) == sorted(repr((r.k, r.v)) for r in table.rows().collect())
+
+
+def test_lines_keep_their_numbers_when_a_file_is_split(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = ["" if i % 7 == 0 else f"{i},{'x' * (i % 40)}" + ",y" * (i % 3) for i in range(1, 2001)]
+    _land(root, "register.csv", *lines)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_lines(spark, root)
+        assert {r.line_no: r.line for r in got.collect()} == dict(enumerate(lines, 1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert audit_field_counts(got, expected=2).count() == sum(x.count(",") != 1 for x in lines)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import after_high_water_mark, upsert_by_key
+from tidewater.operators import HashedTable, after_high_water_mark
 from tidewater.plans import history
 from tidewater.plans.bronze import latest_records
 from tidewater.plans.silver import build_ports
 from tidewater.plans.voyages import port_calls
+from tidewater.session import run_folder
 from tidewater.sources.tables import Lookups, read_table
 
 # Load time splitting the raw table into an earlier target and later arrivals.
@@ -54,10 +56,12 @@ def _split(raw: DataFrame, split: dt.datetime) -> tuple[DataFrame, DataFrame]:
 def upserted_raw(
     spark: SparkSession, tables_dir: str, split: dt.datetime = DEFAULT_SPLIT
 ) -> DataFrame:
-    """Raw records loaded before ``split``, upserted by vessel with the later ones."""
+    """Raw records loaded before ``split``, upserted by vessel with the later ones in a stored table."""
     existing, incoming = _split(_raw(spark, tables_dir), split)
-    merged = upsert_by_key(existing, incoming, "UserID")
-    return merged.select("raw_id", "UserID", "extracted_at")
+    table = HashedTable(spark, os.path.join(run_folder(spark, "upsert"), "records"), "UserID", existing.schema)
+    table.create(existing)
+    table.upsert(incoming)
+    return table.rows().select("raw_id", "UserID", "extracted_at")
 
 
 def records_after_mark(

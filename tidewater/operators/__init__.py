@@ -5,9 +5,10 @@ from tidewater.operators.latest import latest_per_key
 from tidewater.operators.merged import NewestRows
 from tidewater.operators.quality import TableChecks, quality_report
 from tidewater.operators.topk import top_k, top_k_with_others
-from tidewater.operators.upsert import after_high_water_mark, upsert_by_key
+from tidewater.operators.upsert import HashedTable, after_high_water_mark, upsert_by_key
 
 __all__ = [
+    "HashedTable",
     "NewestRows",
     "TableChecks",
     "after_high_water_mark",

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tidewater.session import stash
 
 EPOCH_FLOOR = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -40,3 +43,45 @@ def after_high_water_mark(incoming: DataFrame, existing: DataFrame, column: str)
         .where(F.col(column) > F.col("__mark"))
         .drop("__mark")
     )
+
+
+class HashedTable:
+    """A stored table partitioned by a hash of its key, so that an upsert rewrites few partitions.
+
+    ``partitions`` is fixed for the life of the table.  An upsert reads and replaces only the
+    partitions whose keys arrive.  Repeating one after a failure gives the same rows, save
+    for incoming null keys, which match nothing and are added again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType, partitions: int = 64):
+        self.spark, self.path, self.key, self.schema, self.partitions = spark, path, key, schema, partitions
+
+    def _write(self, rows: DataFrame) -> None:
+        # One task for each partition, so that its rows lie in one file.
+        dealt = rows.withColumn("key_hash", self._hash()).repartition("key_hash")
+        writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("key_hash").parquet(self.path)
+
+    def _hash(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.partitions)).cast("int")
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the first rows of the table."""
+        self._write(rows.select(*self.schema.names))
+
+    def rows(self) -> DataFrame:
+        """All rows of the table."""
+        return self._stored().drop("key_hash")
+
+    def _stored(self) -> DataFrame:
+        layout = StructType([*self.schema.fields, StructField("key_hash", IntegerType())])
+        return self.spark.read.schema(layout).parquet(self.path)
+
+    def upsert(self, incoming: DataFrame) -> int:
+        """Replace the rows whose key arrives again and add the rest; returns the number of partitions rewritten."""
+        arriving = [row[0] for row in incoming.select(self._hash().alias("h")).distinct().collect()]
+        if arriving:
+            touched = self._stored().where(F.col("key_hash").isin(arriving)).drop("key_hash")
+            # Stored before it replaces the partitions that it is read from.
+            self._write(stash(upsert_by_key(touched, incoming.select(*touched.columns), self.key), "upserted"))
+        return len(arriving)

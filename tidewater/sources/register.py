@@ -7,9 +7,11 @@ table of (line_no, line) so the whole register is processed in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import stash
+
 REGISTER_FIELDS = 4
 REGISTER_COLUMNS = ["country_code", "location", "name", "coordinates"]
 REGISTER_SCHEMA = ", ".join(f"{c} string" for c in REGISTER_COLUMNS)
@@ -20,6 +22,23 @@ def _pieces(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files with their numbers in each file: (file, line_no, line), from 1 on.
+
+    A large file is read in splits.  Each split's lines are counted, and the counts of the
+    splits before it give the number of its first line.
+    """
+    lines = stash(spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
+    ), "numbered-lines")
+    splits = lines.groupBy("file", "start").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    number = F.col("id") - F.col("first") + F.col("before") + 1
+    return lines.join(splits, ["file", "start"]).select("file", number.alias("line_no"), "line")
+
+
 def audit_field_counts(lines: DataFrame, expected: int = REGISTER_FIELDS) -> DataFrame:
     """Lines whose plain comma split does not give ``expected`` fields.
 
