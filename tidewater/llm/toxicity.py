@@ -183,13 +183,21 @@ def _fit_words(bad: list[bytes], good: list[bytes], marks: list[bytes]) -> Toxic
     return ToxicityModel(((whiten @ w[:-1]) @ basis).astype("f4"), float(w[-1]))
 
 
-def train(texts: list[bytes], labels: list[int], landmarks: int = 240, seed: int = 1) -> ToxicityModel:
-    """Fit on whole texts with label 0 or 1; probabilities come from texts that a half-trained machine has not seen."""
-    half = _train_machine(texts[::2], labels[::2], landmarks, seed)
-    unseen = [half.strongest(np.frombuffer(t, np.uint8), np.array([0, len(t)]))[0] for t in texts[1::2]]
+def train(texts: list[bytes], labels: list[int], landmarks: int = 240, seed: int = 1, folds: int = 5) -> ToxicityModel:
+    """Fit on whole texts with label 0 or 1.
+
+    Probabilities come from the decisions of machines that each have not seen one of the
+    ``folds`` parts of the texts, so those machines are of nearly the same scale as the final one.
+    """
+    decisions = np.zeros(len(texts))
+    for fold in range(folds if len(texts) >= folds else 0):
+        seen = [i for i in range(len(texts)) if i % folds != fold]
+        machine = _train_machine([texts[i] for i in seen], [labels[i] for i in seen], landmarks, seed)
+        for i in range(fold, len(texts), folds):
+            decisions[i] = machine.strongest(np.frombuffer(texts[i], np.uint8), np.array([0, len(texts[i])]))[0]
     model = _train_machine(texts, labels, landmarks, seed)
-    if len(unseen):
-        model.slope, model.offset = _logistic(np.array(unseen), np.array(labels[1::2], float))
+    if decisions.any():
+        model.slope, model.offset = _logistic(decisions, np.array(labels, float))
     return model
 
 
