@@ -19,3 +19,11 @@ def test_pipeline_keeps_one_of_each_and_decodes(spark, sf_dir):
     joined = found.join(documents, "doc_id")
     assert found.count() == found.select("doc_id").distinct().count() == joined.where("text = raw").count() > 500
     assert found.select("text").distinct().count() == found.count()
+
+
+def test_different_texts_that_share_an_id_all_stay(spark, odd_dir):
+    texts = [f"{w} one two three four five six seven eight {w} nine" for w in ("red", "green", "blue")]
+    rows = [(1, texts[0], "x"), (1, texts[1], "x"), (2, texts[2], "x"), (3, texts[0], "x"), (2, texts[2], "x"), (None, texts[0], "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row_key string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each(spark, docs, odd_dir).collect()]
+    assert sorted(kept, key=repr) == sorted([(1, texts[0]), (1, texts[1]), (2, texts[2]), (None, texts[0])], key=repr)
