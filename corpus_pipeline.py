@@ -28,12 +28,14 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in one of the languages labelled in them.
 
-    Texts without a letter go, and those in which no language reaches a third.
+    Texts without a letter go, and those in which no language reaches a third, or twice an
+    even share where there are more than six languages.
     """
     rows, c = _numbered(docs)
     model = language.fit_languages(rows, text=c["text"], label=c["lang"])
+    least = min(1 / 3, 2 / max(1, rows.select(c["lang"]).distinct().count()))
     found = language.identify_languages(rows, model, text=c["text"])
-    kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") > 1 / 3))
+    kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") > least))
     return kept.select(*c.values()).toDF(*c)
 
 
@@ -45,14 +47,23 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates; rows without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = docs.join(copies.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the least id of each group of near duplicates; rows without an id stay.
+
+    Different texts may share an id, as after merging sources: each is a document of its own.
+    """
     repeated = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
-        return kept
-    return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).unionAll(kept.where(F.col("doc_id").isNull()))
+        groups = simhash.near_duplicates(docs, shingle=3, distance=3)
+        copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+        return docs.join(copies.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows, c = _numbered(docs)
+    digest = F.sha2(F.coalesce(F.col(c["text"]), F.lit("")), 256)
+    rows = rows.withColumn("row_key", F.concat(F.lpad(F.col(c["doc_id"]).cast("string"), 20, "0"), F.lit("-"), digest))
+    groups = simhash.near_duplicates(rows, key="row_key", text=c["text"], shingle=3, distance=3)
+    copies = groups.where(F.col("row_key") != F.col("component_id")).select("row_key")
+    kept = rows.join(copies.distinct(), "row_key", "left_anti")
+    once = kept.where("row_key is not null").dropDuplicates(["row_key"])
+    return once.unionByName(kept.where("row_key is null")).select(*c.values()).toDF(*c)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
