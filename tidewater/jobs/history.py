@@ -89,3 +89,9 @@ def stale_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def observed_port_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Port calls seen in the vessel history, whatever destinations were declared."""
     return port_calls(_raw(spark, tables_dir), build_ports(Lookups(spark, tables_dir).port_codes))
+
+
+def vessel_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, type, size and flag of every vessel, from its whole history."""
+    lk = Lookups(spark, tables_dir)
+    return history.vessel_register(_raw(spark, tables_dir), lk.ship_types, lk.mid_countries)

@@ -69,6 +69,7 @@ QUERY_SQL = {
     "check_eta_clock": "check_eta_clock",
     "check_eta_pattern": "check_eta_pattern",
     "stale_vessels": "stale_vessels",
+    "vessel_register": "vessel_register",
     "unmatched_destinations": "unmatched_destinations",
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import eta_parts, eta_timestamp, mid_of, utc_date
@@ -12,6 +12,7 @@ from tidewater.operators import latest_per_key
 from tidewater.plans.kpis import grid_index, null_profile
 from tidewater.plans.staging import DEFAULT_AS_OF
 from tidewater.schemas import PAYLOAD_COLUMNS
+from tidewater.plans.silver import with_flag_country, with_vessel_type
 
 # Relative standard error of the approximate distinct count per cell.  The
 # sketch is dense: 2048 six-bit registers (about 1.5 KB) per (day, cell)
@@ -149,3 +150,41 @@ def stale_vessels(
         F.count_if("stale").alias("stale_vessels"),
         F.round(F.count_if("stale") * F.lit(100.0) / F.count(F.lit(1)), 2).alias("stale_percentage"),
     )
+
+
+def vessel_register(raw: DataFrame, ship_types: DataFrame, mid_countries: DataFrame) -> DataFrame:
+    """The master data of every vessel from its whole history.
+
+    Each field has the newest usable value, whichever record holds it, so a record with
+    a position only does not hide a known name, type or size.  Newest is the greatest
+    file time, then load time, then record id.  One aggregate per vessel, combined
+    before the shuffle.
+    """
+    def text(column: str) -> Column:
+        return F.nullif(F.trim(F.translate(column, "@", "")), F.lit(""))
+
+    def metres(*parts: str) -> Column:
+        total = sum(F.col(f"Dimension.{p}").cast("bigint") for p in parts)
+        return F.when(total > 0, total.cast("int"))
+
+    fields = {
+        "name": text("Name"),
+        "call_sign": text("CallSign"),
+        "imo_number": F.nullif("ImoNumber", F.lit(0)),
+        "type": F.nullif("Type", F.lit(0)),
+        "length_meters": metres("A", "B"),
+        "width_meters": metres("C", "D"),
+    }
+    usable = raw.where(F.col("UserID").isNotNull()).select(
+        F.col("UserID").alias("user_id"), "source_file_modified",
+        F.struct("source_file_modified", "extracted_at", "raw_id").alias("age"), *[v.alias(c) for c, v in fields.items()],
+    )
+    vessels = usable.groupBy("user_id").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("age"))).alias(c) for c in fields],
+        F.min("source_file_modified").alias("first_seen"), F.max("source_file_modified").alias("last_seen"),
+    )
+    typed = with_vessel_type(vessels, ship_types).withColumn("mid", mid_of("user_id"))
+    return with_flag_country(typed, mid_countries).select(
+        "user_id", "name", "call_sign", "imo_number", "type", F.col("vessel_description").alias("ship_group"),
+        "length_meters", "width_meters", "flag_country", "first_seen", "last_seen",
+    )
