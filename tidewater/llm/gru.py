@@ -111,7 +111,8 @@ def gradients(
     order = np.argsort(flat, kind="stable")
     found, first = np.unique(flat[order], return_index=True)
     inputs = np.zeros_like(layer["inputs"])
-    inputs[:, found] = np.add.reduceat(into.transpose(1, 0, 2).reshape(3 * n, -1)[:, order], first, axis=1)
+    each = np.take(into.transpose(0, 2, 1).reshape(-1, 3 * n), order, axis=0)
+    inputs[:, found] = np.add.reduceat(each, first, axis=0).T
     return {"inputs": inputs, "recur": grown}
 
 
@@ -125,11 +126,17 @@ class Adam:
 
     def update(self, grads: dict[str, np.ndarray], rate: float | None = None) -> None:
         self.steps += 1
-        norm = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))
+        norm = float(np.sqrt(sum(float(np.vdot(g, g)) for g in grads.values())))
         shrink = min(1.0, self.clip / (norm + 1e-9))
-        scale = (rate or self.rate) * np.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
+        # Plain floats keep the arrays in single precision.
+        scale = float((rate or self.rate) * np.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps))
         for k, g in grads.items():
             g = g * shrink
             self.mean[k] += 0.1 * (g - self.mean[k])
-            self.spread[k] += 0.001 * (g * g - self.spread[k])
-            self.weights[k] -= (scale * self.mean[k] / (np.sqrt(self.spread[k]) + 1e-8)).astype("f4")
+            g *= g
+            self.spread[k] += 0.001 * (g - self.spread[k])
+            room = np.sqrt(self.spread[k])
+            room += 1e-8
+            np.divide(self.mean[k], room, out=room)
+            room *= scale
+            self.weights[k] -= room

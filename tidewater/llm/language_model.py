@@ -38,6 +38,7 @@ KNOWN = 1 << 18  # tokens whose counts every task holds
 FREQUENT = 2000  # tokens with output weights of their own
 CLASSES = 32  # of frequent tokens, and as many of the others
 STEPS = 32  # tokens in a window
+STRETCH = 16 * STEPS  # tokens over which training carries the state
 ROUNDS = 4  # of training, after each of which the tasks' weights are averaged
 PIECES = 64  # in which weights travel, so that many tasks share the averaging
 END = np.uint64(0)
@@ -156,8 +157,8 @@ def _windows(plan: Schedule, symbols: np.ndarray):
     for begin, size, fresh in zip(plan.begin, plan.size, plan.fresh):
         lanes = np.flatnonzero(begin >= 0)
         places = np.minimum(begin[lanes] + step, len(symbols) - 1)
-        inputs = symbols[np.maximum(places - 1, 0)]
-        inputs[0, fresh[lanes]] = 0  # a text starts behind an end
+        inputs = symbols[np.maximum(places - 1, 0)]  # before a text stands the end of another
+        inputs[0, begin[lanes] == 0] = 0
         yield lanes, fresh[lanes], inputs, places, step < size[lanes]
 
 
@@ -189,28 +190,34 @@ class LanguageModel:
         out, edges, own = self.out, self.vocabulary.edges, self.vocabulary.own
         frequent = wanted < own
         kind = np.where(frequent, self.vocabulary.class_of[np.minimum(wanted, own - 1)], CLASSES + wanted - own)
+        # In the order of their classes, the symbols of a class are a slice.
+        order = np.argsort(kind.astype(np.uint8), kind="stable")
+        kind, wanted, state = kind[order], wanted[order], np.take(state, order, axis=1)
+        limits = np.searchsorted(kind, np.arange(CLASSES + 1))
         shares = gru.softmax(out["classes"] @ state + out["class_bias"])
         every = np.arange(len(wanted))
-        logs = np.log(shares[kind, every] + 1e-30)
+        found = np.log(shares[kind, every] + 1e-30)
         if grads is not None:
             shares[kind, every] -= 1
             back = out["classes"].T @ shares
             grads["classes"], grads["class_bias"] = shares @ state.T, shares.sum(axis=1, keepdims=True)
             grads["words"], grads["word_bias"] = np.zeros_like(out["words"]), np.zeros_like(out["word_bias"])
-        order = np.argsort(kind, kind="stable")
-        limits = np.searchsorted(kind[order], np.arange(CLASSES + 1))
         for k in range(CLASSES):
-            some = order[limits[k] : limits[k + 1]]
-            if not len(some):
+            some = slice(limits[k], limits[k + 1])
+            if some.start == some.stop:
                 continue
             words, here = slice(edges[k], edges[k + 1]), state[:, some]
             shares = gru.softmax(out["words"][words] @ here + out["word_bias"][words])
-            picked = wanted[some] - edges[k], np.arange(len(some))
-            logs[some] += np.log(shares[picked] + 1e-30)
+            picked = wanted[some] - edges[k], every[: some.stop - some.start]
+            found[some] += np.log(shares[picked] + 1e-30)
             if grads is not None:
                 shares[picked] -= 1
                 back[:, some] += out["words"][words].T @ shares
                 grads["words"][words], grads["word_bias"][words] = shares @ here.T, shares.sum(axis=1, keepdims=True)
+        logs = np.empty_like(found)
+        logs[order] = found
+        if grads is not None:
+            back = np.take(back, np.argsort(order), axis=1)
         return logs if grads is None else (logs, back)
 
     def weights(self) -> dict[str, np.ndarray]:
@@ -229,8 +236,14 @@ class LanguageModel:
         return np.concatenate([w.ravel() for w in self.weights().values()])
 
     def train(self, symbols: np.ndarray, counts: np.ndarray, adam: gru.Adam, rate: float, lanes: int = 128) -> None:
-        """Truncated backpropagation through time over whole texts, window by window."""
-        plan, units = plan_lanes(counts, lanes), self.layer["recur"].shape[1]
+        """Truncated backpropagation through time over whole texts, window by window.
+
+        The state is carried for ``STRETCH`` tokens, so that one long text doesn't leave the other lanes idle.
+        """
+        stretches = -(-counts // STRETCH)
+        sizes = np.full(stretches.sum(), STRETCH)
+        sizes[np.cumsum(stretches) - 1] = counts - (stretches - 1) * STRETCH
+        plan, units = plan_lanes(sizes, lanes), self.layer["recur"].shape[1]
         state = np.zeros((units, plan.begin.shape[1]), "f4")
         for active, fresh, inputs, places, real in _windows(plan, symbols):
             begin = np.where(fresh, 0, state[:, active]).astype("f4")
@@ -241,14 +254,20 @@ class LanguageModel:
             onto = np.zeros((units, *real.shape), "f4")
             onto[:, real] = back
             grads |= {f"layer.{k}": g for k, g in gru.gradients(self.layer, inputs, states, tape, onto.transpose(1, 0, 2)).items()}
-            adam.update({k: g / real.sum() for k, g in grads.items()}, rate=rate)
+            adam.update({k: g / float(real.sum()) for k, g in grads.items()}, rate=rate)
             state[:, active] = states[-1]
 
     def log10(self, symbols: np.ndarray, counts: np.ndarray, lanes: int = 512) -> np.ndarray:
         """log10 probability of each text, up to the shares of rare tokens inside their groups."""
         plan, units = plan_lanes(counts, lanes), self.layer["recur"].shape[1]
-        text = np.repeat(np.arange(len(counts)), counts)
-        out, state = np.zeros(len(counts)), np.zeros((units, plan.begin.shape[1]), "f4")
+        out, state = np.zeros(int(counts.sum())), np.zeros((units, plan.begin.shape[1]), "f4")
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def judge() -> None:
+            where = np.concatenate([at for _, at in waiting])
+            out[where] = self._judge(np.concatenate([states for states, _ in waiting], axis=1), symbols[where])
+            waiting.clear()
+
         for active, fresh, inputs, places, real in _windows(plan, symbols):
             now = np.where(fresh, 0, state[:, active]).astype("f4")
             stepper, states = gru.Stepper(self.layer, len(active)), np.empty((units, *real.shape), "f4")
@@ -256,8 +275,12 @@ class LanguageModel:
                 stepper.step(now, inputs[t])
                 states[:, t] = now
             state[:, active] = now
-            logs = self._judge(states[:, real], symbols[places[real]])
-            out += np.bincount(text[places[real]], logs, len(counts))
+            waiting.append((states[:, real], places[real]))
+            if sum(len(at) for _, at in waiting) >= 1 << 13:
+                judge()
+        if waiting:
+            judge()
+        out = np.bincount(np.repeat(np.arange(len(counts)), counts), out, len(counts))
         return out / np.log(10)
 
 
@@ -303,7 +326,7 @@ def fit_language_model(training: DataFrame, key: str = "doc_id", text: str = "te
     model = LanguageModel(read_vocabulary(counts))
     turn = F.pmod(F.xxhash64(key), F.lit(ROUNDS))
     for number in range(ROUNDS):
-        model = train_round(model, training.where(turn == number).select(text), 0.01 * (1 - 0.9 * number / ROUNDS))
+        model = train_round(model, training.where(turn == number).select(text), 0.02 * (1 - 0.9 * number / ROUNDS))
     return model, counts
 
 
