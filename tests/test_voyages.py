@@ -1,9 +1,13 @@
 """Sailed distances, port calls, destinations and traffic against plain Python over the same rows."""
 
+import calendar
 import datetime as dt
+import json
 import math
 import os
-from collections import defaultdict
+import re
+import time
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,3 +170,47 @@ def test_hourly_traffic_in_any_order_of_arrival(spark, tables):
         for key, (messages, vessels, speeds) in want.items():
             assert (got[key].messages, got[key].vessels) == (messages, len(vessels))
             assert got[key].avg_speed_knots == (pytest.approx(sum(speeds) / len(speeds)) if speeds else None)
+
+
+def test_trade_lanes(spark, tables):
+    raw = read_table(spark, tables, "raw_vessel_records")
+    named = {r[0]: r[2] for r in warehouse.standardized_destinations(spark, tables).collect()}
+    declared = {}
+    for user, *order, text in raw.select("UserID", "source_file_modified", "extracted_at", "raw_id", "Destination").collect():
+        text = " ".join(part for part in (text or "").replace("@", "").upper().split(" ") if part)
+        if text:
+            declared.setdefault(user, []).append((*order, text))
+    lanes = {}
+    for call in history.observed_port_calls(spark, tables).collect():
+        texts = [d for d in declared.get(call.user_id, []) if d[0] <= call.last_seen_at]
+        bound = named[max(texts)[-1]] if texts else None
+        lanes.setdefault((f"{call.country_code} {call.location_code}", bound), []).append(call.user_id)
+    found = history.observed_trade_lanes(spark, tables).collect()
+    assert lanes and {(r[0], r[1]): (r[2], r[3]) for r in found} == {k: (len(v), len(set(v))) for k, v in lanes.items()}
+    assert len(found) == len(lanes)
+
+
+def test_feed_health(spark, tables):
+    hours = {}
+    rows = read_table(spark, tables, "ais_frames").select("seq", F.unix_micros("received_at").alias("t"), "value").collect()
+    copies = Counter(r.seq for r in rows)
+    for r in {r.seq: r for r in sorted(rows, key=lambda r: -r.t)}.values():
+        reason, _, _, key = classify(r.value)
+        hour = hours.setdefault(r.t // 3_600_000_000, [0, 0, 0, 0, set(), []])
+        hour[0] += 1
+        hour[1] += copies[r.seq] - 1
+        hour[2] += reason is None
+        hour[3] += reason in ("invalid_json", "missing_type", "missing_payload", "missing_key")
+        if reason is None:
+            hour[4].add(key)
+            sent = (json.loads(r.value).get("MetaData") or {}).get("time_utc")
+            if isinstance(sent, str) and (parts := re.fullmatch(r"(\S+ [\d:]{8})(?:\.(\d{1,9}))? \+0000 UTC", sent)):
+                seconds = calendar.timegm(time.strptime(parts[1], "%Y-%m-%d %H:%M:%S"))
+                hour[5].append(r.t - seconds * 1_000_000 - int((parts[2] or "").ljust(6, "0")[:6]))
+    want = {}
+    for h in range(min(hours), max(hours) + 1):
+        *sums, vessels, delays = hours.get(h, [0, 0, 0, 0, set(), []])
+        slow = sorted(delays)[-(-95 * len(delays) // 100) - 1] / 1e6 if delays else None
+        want[h] = (*sums, len(vessels), slow)
+    found = frames.hourly_feed_health(spark, tables).withColumn("hour", F.unix_seconds("hour") / 3600).collect()
+    assert len(found) == len(want) and {int(r[0]): tuple(r)[1:] for r in found} == want

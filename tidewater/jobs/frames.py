@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import mid_of
 from tidewater.operators import keep_where, top_k
 from tidewater.plans import fusion
+from tidewater.plans.feed_health import feed_health
 from tidewater.plans.gold import MAX_PLAUSIBLE_KNOTS
 from tidewater.plans.voyages import distance_sailed_by_day
 from tidewater.session import stash
@@ -103,3 +104,8 @@ def vessel_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sailed_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kilometres sailed per vessel and day, from all positions of the feed."""
     return distance_sailed_by_day(accepted(spark, tables_dir))
+
+
+def hourly_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, faults, repeats and delay of the feed by hour."""
+    return feed_health(_frames(spark, tables_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import HashedTable, after_high_water_mark
 from tidewater.plans import history
 from tidewater.plans.bronze import latest_records
+from tidewater.plans.destinations import trade_lanes
 from tidewater.plans.silver import build_ports
 from tidewater.plans.voyages import port_calls
 from tidewater.session import run_folder
@@ -91,6 +92,12 @@ def observed_port_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return port_calls(_raw(spark, tables_dir), build_ports(Lookups(spark, tables_dir).port_codes))
 
 
+def observed_trade_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where vessels were bound for when they left each port."""
+    ports = build_ports(Lookups(spark, tables_dir).port_codes)
+    return trade_lanes(_raw(spark, tables_dir), ports, observed_port_calls(spark, tables_dir))
+
+
 def vessel_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name, type, size and flag of every vessel, from its whole history."""
     lk = Lookups(spark, tables_dir)
