@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,8 @@ from tests.brute_force import classify, fuse
 from tidewater.jobs import frames
 from tidewater.plans import fusion
 from tidewater.plans.fusion import fuse_running
-from tidewater.sources.frames import accepted_messages, decode_frames
+from tidewater.sources.frames import accepted_messages, classify_frames, decode_frames
+from tidewater.sources.tables import read_table
 
 
 def _frames(tables_dir):
@@ -194,3 +196,10 @@ def test_repeated_keys_and_keys_that_are_no_whole_numbers(spark):
     frames_df = spark.createDataFrame([(i, frame(v)) for i, v in enumerate(values)], "seq bigint, value string")
     got = {r.seq: (r.user_id, r.sog) for r in fuse_running(accepted_messages(frames_df)).collect()}
     assert got == {0: (4, 2.0), 4: (6, None), 5: (9, None)}
+
+
+def test_classifying_frames_stays_compilable(spark, data_root, capsys):
+    """The JVM runs methods of more than 8000 bytes of code uncompiled, many times slower."""
+    classify_frames(read_table(spark, os.path.join(data_root, "sf0.001"), "ais_frames")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

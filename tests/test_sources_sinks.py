@@ -68,6 +68,23 @@ def test_snapshot_files_hold_at_most_batch_size(spark):
     assert not os.path.exists(os.path.join(root, "none"))
 
 
+def test_a_repeated_snapshot_batch_replaces_its_files(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up states: a line break between the parts of one, quotes and an escaped line break in another.
+    texts = ['{"UserID":1,\n"Sog":null}', '{"UserID":2,"Name":"A \\"B\\"\\n"}', None]
+    rows = [(i, i, "Position\"Report", text) for i, text in enumerate(texts, start=1)]
+    states = spark.createDataFrame(rows, "seq long, user_id long, message_type string, state string")
+    files.write_snapshot_batches(states, root, batch_id=0)
+    files.write_snapshot_batches(states, root, batch_id=1)
+    files.write_snapshot_batches(states.where("seq < 3"), root, batch_id=1)
+    back = {(r.batch_id, r.seq): r for r in files.read_snapshots(spark, root).collect()}
+    assert sorted(back) == [(0, 1), (0, 2), (0, 3), (1, 1), (1, 2)]
+    assert json.loads(back[0, 1].state) == {"UserID": 1, "Sog": None} and json.loads(back[0, 3].state) is None
+    assert json.loads(back[1, 2].state)["Name"] == 'A "B"\n' and back[1, 2].message_type == 'Position"Report'
+    # Each snapshot is one file: nothing else is created beside it.
+    assert all(n.endswith(".json") for n in os.listdir(os.path.join(root, "batch_id=1")) if "_SUCCESS" not in n)
+
+
 def test_event_log_replay_adds_nothing(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Made-up fused states of one vessel on two days.
