@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import json
 import math
 import os
 import random
@@ -328,6 +329,20 @@ def test_pages_without_article_element_lose_repeated_notices_only(spark):
     assert texts[5] == texts[200] == "Story 5 part 0.\nStory 5 part 1."
 
 
+def test_every_layout_of_a_host_has_a_wrapper(spark):
+    orders = list(itertools.permutations(["section", "div", "ul", "table", "figure"]))
+    made_up = ["<body>" + "".join(f"<{t}><p>Text {i} in {t}</p></{t}>" for t in order) + "</body>" for i, order in enumerate(orders)]
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page) for i, page in enumerate(made_up)], "page_id int, url string, html string")
+    outlines = wrappers.outline_pages(pages)
+    found, parts = wrappers.host_wrappers(outlines)
+    matchers = {row.host: wrappers.Wrapper(json.loads(row.wrapper)) for row in found.collect()}
+    part = {row.layout: row.part for row in parts.collect()}
+    missed = [row.layout for row in outlines.collect() if matchers[part.get(row.layout, row.host)].slots(row.stream.split("\n")) is None]
+    assert not missed
+    texts = {row.page_id: row.text for row in wrappers.extract_main_text(pages).collect()}
+    assert texts == {i: "\n".join(f"Text {i} in {t}" for t in order) for i, order in enumerate(orders)}
+
+
 def test_wrapper_matches_like_the_regular_expression_it_stands_for():
     items = [("a", False), (("b", "#"), True), ("#", True), (("c", "#", "b"), False), ("b", True), ("#", True)]
     same = re.compile(r"a(?:(?:b#)+)?#?(?:c#b)+b?#?")

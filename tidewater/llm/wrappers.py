@@ -10,8 +10,10 @@ unless most of its blocks lie in a menu, header, footer, sidebar, notice, advert
 comment section.  On pages without such a slot, the other slots count, except for links
 and for texts that most pages of the host repeat in the same slot.
 
-The wrapper is aligned from the most frequent layouts of a host.  A page that it does not
-match is judged by its own stream, and its texts are compared with those of the
+The wrapper is aligned from the most frequent layouts of a host.  The layouts that it does
+not match are dealt into groups, and each group is treated as a host of its own, so every
+layout takes part in a wrapper however many a host has.  Should a page still match none,
+it is judged by its own stream, and its texts are compared with those of the
 host's other pages of that kind.
 
 Defined results: a null or textless page gives an empty text; a null url forms a host of
@@ -266,7 +268,7 @@ def host_of(url: str = "url"):
 
 
 def outline_pages(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, stream, layout, blocks, page) of every page, without its texts.
+    """(host, source, stream, layout, blocks, page) of every page, without its texts; source is the html's hash.
 
     A block is the checksum of a text and whether it is all link.  ``page`` is the checksum of the
     three longest texts, so that copies of a page under several urls count as one.
@@ -281,14 +283,15 @@ def outline_pages(pages: DataFrame, url: str = "url", html: str = "html") -> Dat
             name = zlib.crc32(json.dumps([marks[i][0] for i in longest]).encode())
             rows.append(("\n".join(stream), "\n".join(shorten(stream)), json.dumps(marks), name))
         columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.string()] * 3 + [pa.int64()])]
-        return pa.RecordBatch.from_arrays([batch.column(0), *columns], ["host", "stream", "layout", "blocks", "page"])
+        names = ["host", "source", "stream", "layout", "blocks", "page"]
+        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], names)
 
-    schema = "host string, stream string, layout string, blocks string, page bigint"
-    return map_arrow(pages.select(host_of(url).alias("host"), html), outline, schema)
+    schema = "host string, source bigint, stream string, layout string, blocks string, page bigint"
+    return map_arrow(pages.select(host_of(url).alias("host"), html, F.xxhash64(html).alias("source")), outline, schema)
 
 
-def host_wrappers(outlines: DataFrame, layouts: int = 40) -> DataFrame:
-    """(host, wrapper), aligned from the ``layouts`` most frequent layouts of each host."""
+def _align(ranked: DataFrame) -> DataFrame:
+    """(host, wrapper), aligned from the layouts of each host in the order of their rank ``n``."""
 
     def infer(batch: pa.RecordBatch) -> pa.RecordBatch:
         wrappers = []
@@ -297,12 +300,45 @@ def host_wrappers(outlines: DataFrame, layouts: int = 40) -> DataFrame:
             wrappers.append(json.dumps(infer_wrapper([layout.split("\n") for layout in ranked if layout])))
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(wrappers, pa.string())], ["host", "wrapper"])
 
-    order = Window.partitionBy("host").orderBy(F.desc("pages"), "layout")
-    ranked = outlines.groupBy("host", "layout").agg(F.count("*").alias("pages")).withColumn("n", F.row_number().over(order))
-    grouped = ranked.where(F.col("n") <= layouts).groupBy("host").agg(F.collect_list(F.struct("n", "layout")))
+    grouped = ranked.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("n", "layout"))))
     return map_arrow(grouped, infer, "host string, wrapper string")
 
 
+def _unmatched(layouts: DataFrame) -> DataFrame:
+    """(host, layout) of the layouts that the ``wrapper`` beside them does not match."""
+
+    def test(batch: pa.RecordBatch) -> pa.RecordBatch:
+        matchers: dict[str, Wrapper] = {}
+        missed = []
+        for layout, wrapper in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            if wrapper not in matchers:
+                matchers[wrapper] = Wrapper(json.loads(wrapper))
+            missed.append(bool(layout) and matchers[wrapper].slots(layout.split("\n")) is None)
+        return batch.select(["host", "layout"]).filter(pa.array(missed, pa.bool_()))
+
+    return map_arrow(layouts.select("host", "layout", "wrapper"), test, "host string, layout string")
+
+
+def host_wrappers(outlines: DataFrame, layouts: int = 40) -> tuple[DataFrame, DataFrame]:
+    """(host, wrapper) for all layouts, and (host, layout, part) of those that have a wrapper of their own.
+
+    The first wrapper of a host is aligned from its ``layouts`` most frequent layouts.  Those it
+    does not match are dealt into parts of about that many; a part's wrapper has the part's name as its host.
+    """
+    order = Window.partitionBy("host").orderBy(F.desc("pages"), "layout")
+    counts = stash(outlines.groupBy("host", "layout").agg(F.count("*").alias("pages")), "layouts")
+    frequent = stash(counts.withColumn("n", F.row_number().over(order)).where(F.col("n") <= layouts), "frequent-layouts")
+    first = stash(_align(frequent), "wrappers")
+    others = counts.join(frequent, ["host", "layout"], "left_anti").join(first, "host")
+    missed = stash(_unmatched(others), "unmatched-layouts")
+    parts = F.ceil(F.col("missed") / F.lit(layouts))
+    # No host has a slash in its name.
+    name = F.concat_ws("/", "host", F.pmod(F.xxhash64("layout"), parts).cast("string"))
+    dealt = missed.join(missed.groupBy("host").agg(F.count("*").alias("missed")), "host").select("host", "layout", name.alias("part"))
+    ranked = dealt.join(counts, ["host", "layout"]).select(F.col("part").alias("host"), F.col("pages").alias("n"), "layout")
+    return first.unionAll(_align(ranked.withColumn("n", -F.col("n")))), dealt
+
+
 def judge_slots(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
     """(host, known): each host's wrapper, its article slots, its other open slots and its fixed texts, as JSON.
 
@@ -356,9 +392,14 @@ def extract_main_text(
     """Add ``text`` and ``n_chars`` (its code points) to the ``keep`` columns (default: all but the html)."""
     kept = [c for c in keep or pages.columns if c not in ("text", "n_chars", *([] if keep else [html]))]
     outlines = stash(outline_pages(pages, url, html), "page-outlines")
-    # Stored, the wrappers' true size is known: Spark broadcasts them only if it is small.
-    hosts = stash(judge_slots(outlines, stash(host_wrappers(outlines), "wrappers")), "hosts")
+    # Stored, the true sizes are known: Spark broadcasts these tables only if they are small.
+    wrappers, parts = (stash(table, "wrappers") for table in host_wrappers(outlines))
+    placed = outlines.join(parts, ["host", "layout"], "left")
+    hosts = stash(judge_slots(placed.withColumn("host", F.coalesce("part", "host")), wrappers), "hosts")
+    moved = stash(placed.where("part is not null").groupBy("host", "source").agg(F.min("part").alias("part")), "page-parts")
     rows = pages.select(*kept, host_of(url).alias("_host"), F.col(html).alias("_html"))
+    found = (rows["_host"] == moved["host"]) & (F.xxhash64("_html") == moved["source"])
+    rows = rows.join(moved, found, "left").select(*(rows[c] for c in kept), "_html", F.coalesce(moved["part"], rows["_host"]).alias("_host"))
     rows = rows.join(hosts, rows["_host"] == hosts["host"], "left").select(*(rows[c] for c in kept), "_html", "known")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
