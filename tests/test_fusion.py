@@ -203,3 +203,26 @@ def test_classifying_frames_stays_compilable(spark, data_root, capsys):
     classify_frames(read_table(spark, os.path.join(data_root, "sf0.001"), "ais_frames")).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_vessels_with_few_messages_are_scanned_in_one_go(spark, monkeypatch):
+    # Messages made up for the test, with wide gaps between their sequence numbers.
+    rows = spark.range(6).selectExpr("id * 1000 seq", "id % 2 user_id", "'P' message_type", "parse_json('{\"Sog\": ' || id || '}') payload")
+
+    def cut(*_):
+        raise AssertionError("a vessel was cut into chunks")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(fusion, "_last_fields", cut)
+        assert {r.seq: r.sog for r in fuse_running(rows, chunk_width=10).collect()} == {i * 1000: float(i) for i in range(6)}
+
+
+def test_busy_and_quiet_vessels_together(spark):
+    # Messages made up for the test: vessel 1 has many, vessel 2 has two.
+    data = [(i, 1, json.dumps({f"f{i % 7}": i})) for i in range(0, 60, 2)] + [(1, 2, '{"Sog": 1}'), (41, 2, '{"Cog": 2}')]
+    rows = spark.createDataFrame(data, "seq bigint, user_id bigint, p string").selectExpr("seq", "user_id", "'P' message_type", "parse_json(p) payload")
+    want, state = {}, {1: {"UserID": 1}, 2: {"UserID": 2}}
+    for seq, key, text in sorted(data):
+        state[key] = state[key] | json.loads(text)
+        want[seq] = state[key]
+    assert {r.seq: json.loads(r.state) for r in fuse_running(rows, chunk_width=8).collect()} == want
