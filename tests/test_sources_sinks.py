@@ -97,3 +97,14 @@ def test_event_log_replay_adds_nothing(spark):
     files.write_event_log(events, root, batch_id=0)
     back = files.read_event_log(spark, root).collect()
     assert sorted((str(r.date), r.seq) for r in back) == [("2024-03-01", 1), ("2024-03-02", 2)]
+
+
+def test_event_log_keeps_the_text_of_a_state(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A state made up for the test.
+    event = spark.range(1).selectExpr(
+        "id seq", "5L user_id", "'P' message_type", """'{"UserID":5,"Sog":1.50}' state""", "timestamp '2024-03-01 10:00:00' received_at"
+    )
+    files.write_event_log(event, root, batch_id=0)
+    (line,) = spark.read.text(root).select("value").collect()
+    assert line.value == '{"seq":0,"user_id":5,"message_type":"P","state":{"UserID":5,"Sog":1.50}}'
