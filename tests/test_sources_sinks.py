@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewater.sinks import files
 from tidewater.sources import register
 from tidewater.sources.files import load_lookup
+from tidewater.sources.tables import spread
 
 
 def _lines(spark, lines):
@@ -108,3 +109,14 @@ def test_event_log_keeps_the_text_of_a_state(spark):
     files.write_event_log(event, root, batch_id=0)
     (line,) = spark.read.text(root).select("value").collect()
     assert line.value == '{"seq":0,"user_id":5,"message_type":"P","state":{"UserID":5,"Sog":1.50}}'
+
+
+def test_a_table_of_one_row_group_is_spread_over_tasks(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(10_000).coalesce(1).write.mode("overwrite").parquet(root)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        assert spread(spark.read.parquet(root), 4, "id").select(F.spark_partition_id()).distinct().count() == 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
