@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tidewater.jobs import pipelines
 from tidewater.operators.merged import NewestRows
 from tidewater.operators.upsert import HashedTable
 from tidewater.plans.loads import RawTable
@@ -78,3 +79,14 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert audit_field_counts(got, expected=2).count() == sum(x.count(",") != 1 for x in lines)
+
+
+def test_many_small_files_are_looked_up_in_few_tasks(spark, monkeypatch):
+    root, seen = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    landing, setting = os.path.join(root, "landing"), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    _land(landing, "a.json", '{"UserID": 1, "Sog": 1.5}')  # a record made up for the test
+    before, wait = spark.conf.get(setting), pipelines._await
+    monkeypatch.setattr(pipelines, "_await", lambda queries: (wait(queries), seen.append(int(spark.conf.get(setting)))))
+    table = pipelines.load_snapshot_files(spark, landing, os.path.join(root, "raw"), os.path.join(root, "cp"))
+    assert [(r.UserID, r.Sog) for r in table.collect()] == [(1, 1.5)]
+    assert seen == [2 * spark.sparkContext.defaultParallelism] and spark.conf.get(setting) == before
