@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from tidewater.llm import (
     bpe,
     decontaminate,
+    gru,
     language,
     language_model,
     phrases,
@@ -232,6 +233,17 @@ def test_next_token_probabilities_sum_to_one():
     assert np.exp(model._judge(state, wanted)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_both_forms_of_the_recurrent_layer_agree():
+    rng = np.random.default_rng(3)
+    layer, symbols = gru.new_layer(rng, 50, 8), rng.integers(0, 50, (12, 20))
+    weight, begin = rng.standard_normal((12, 8, 20)).astype("f4"), rng.uniform(-1, 1, (8, 20)).astype("f4")
+    plain, lanes = gru.unroll(layer, symbols, begin), gru.unroll_lanes(layer, symbols, begin)
+    assert lanes[0] == pytest.approx(plain[0], abs=1e-5)
+    expected = gru.gradients(layer, symbols, *plain, weight)
+    for name, found in gru.lane_gradients(layer, symbols, *lanes, weight).items():
+        assert found == pytest.approx(expected[name], abs=1e-4)
+
+
 def test_quality_joins_text_and_site(spark, empty):
     good, bad = made_texts(200, ENGLISH, 6), [t.upper().replace(" ", "!! ") for t in made_texts(200, ENGLISH, 7)]
     data = [(i, t, "en", "fine" if i < 200 else "poor", 0, "own") for i, t in enumerate(good + bad)]

@@ -116,6 +116,82 @@ def gradients(
     return {"inputs": inputs, "recur": grown}
 
 
+def unroll_lanes(
+    layer: dict[str, np.ndarray], symbols: np.ndarray, state: np.ndarray
+) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """``unroll`` for large batches: few passes over arrays that hold all steps; sums round otherwise.
+
+    Returns the states and what ``lane_gradients`` needs.
+    """
+    inputs, recur = layer["inputs"], layer["recur"]
+    n, (steps, lanes) = recur.shape[1], symbols.shape
+    states = np.empty((steps + 1, n, lanes), "f4")
+    # Softsigns of both gates and the candidate; update gate, reset gate and what the reset gate scales.
+    signs, opened = np.empty((2, steps, 3 * n, lanes), "f4")
+    room = np.empty((2 * n, lanes), "f4")
+    states[0] = state
+    for now, before, after, sign, open_ in zip(symbols, states, states[1:], signs, opened):
+        np.take(inputs, now, axis=1, out=sign, mode="clip")
+        np.matmul(recur, before, out=open_)
+        gates, candidate, change = sign[: 2 * n], sign[2 * n :], room[:n]
+        gates += open_[: 2 * n]
+        softsign(gates, room)
+        np.add(gates, 1, out=open_[: 2 * n])
+        open_[: 2 * n] *= 0.5
+        candidate += np.multiply(open_[n : 2 * n], open_[2 * n :], out=change)
+        softsign(candidate, change)
+        np.subtract(candidate, before, out=change)
+        change *= open_[:n]
+        np.add(before, change, out=after)
+    return states, (signs, opened)
+
+
+def lane_gradients(
+    layer: dict[str, np.ndarray],
+    symbols: np.ndarray,
+    states: np.ndarray,
+    tape: tuple[np.ndarray, np.ndarray],
+    from_states: np.ndarray,
+) -> dict[str, np.ndarray]:
+    """``gradients`` for what ``unroll_lanes`` returns."""
+    recur, (signs, opened) = layer["recur"], tape
+    n, (steps, lanes) = recur.shape[1], symbols.shape
+    # All that doesn't depend on later steps is computed for all steps at once.
+    slopes = np.abs(signs)
+    np.subtract(1, slopes, out=slopes)
+    slopes *= slopes
+    slopes[:, : 2 * n] *= 0.5
+    slopes[:, 2 * n :] *= opened[:, :n]
+    slopes[:, :n] *= signs[:, 2 * n :] - states[:-1]
+    slopes[:, n : 2 * n] *= opened[:, 2 * n :]
+    stay = 1 - opened[:, :n]
+    back, candidates = np.empty((steps, 3 * n, lanes), "f4"), np.empty((steps, n, lanes), "f4")
+    carried = np.zeros((n, lanes), "f4")
+    for t in range(steps - 1, -1, -1):
+        now, slope = back[t], slopes[t]
+        carried += from_states[t]
+        before = np.multiply(carried, slope[2 * n :], out=candidates[t])
+        np.multiply(carried, slope[:n], out=now[:n])
+        np.multiply(before, slope[n : 2 * n], out=now[n : 2 * n])
+        np.multiply(before, opened[t, n : 2 * n], out=now[2 * n :])
+        carried *= stay[t]
+        carried += recur.T @ now
+    grown = np.matmul(back, states[:-1].transpose(0, 2, 1)).sum(axis=0)
+    back[:, 2 * n :] = candidates  # inputs reach the candidate past the reset gate
+    into = back.transpose(1, 0, 2).reshape(3 * n, -1)
+    return {"inputs": sum_columns(into, symbols.ravel(), layer["inputs"].shape[1]), "recur": grown}
+
+
+def sum_columns(values: np.ndarray, symbols: np.ndarray, many: int) -> np.ndarray:
+    """Sums of the columns of ``values`` that belong to each of ``many`` symbols."""
+    order = np.argsort(symbols.astype(np.min_scalar_type(many)), kind="stable")
+    ordered = symbols[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    sums = np.zeros((len(values), many), "f4")
+    sums[:, ordered[first]] = np.add.reduceat(np.take(values, order, axis=1, mode="clip"), first, axis=1)
+    return sums
+
+
 class Adam:
     """The Adam optimiser over a dictionary of arrays, with clipped gradients."""
 

@@ -41,6 +41,7 @@ STEPS = 32  # tokens in a window
 STRETCH = 16 * STEPS  # tokens over which training carries the state
 ROUNDS = 4  # of training, after each of which the tasks' weights are averaged
 PIECES = 64  # in which weights travel, so that many tasks share the averaging
+BLOCK = 512  # tokens whose class shares are computed at once, so that they stay in the processor's cache
 END = np.uint64(0)
 _BREAKS = byte_set(WHITE_SPACE)
 _SLOTS = (1 << 20) - 1
@@ -49,7 +50,7 @@ _SLOTS = (1 << 20) - 1
 def tokens_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and ending groups of all tokens, each row's end included, and tokens by row."""
     hashes, groups, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)]
-    for first, last in row_chunks(ends, 1 << 21):
+    for first, last in row_chunks(ends, 1 << 18):
         part, edges = data[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
         starts, stops, words = word_spans(part, edges, _BREAKS)
         at = np.cumsum(words)  # the ends stand behind the words of their rows
@@ -65,8 +66,10 @@ def count_tokens(documents: DataFrame, text: str = "text") -> DataFrame:
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, groups, _ = tokens_of(*flat_bytes(batch.column(0)))
-        found, first, n = np.unique(hashes, return_index=True, return_counts=True)
-        columns = [pa.array(found.view(np.int64)), pa.array(n), pa.array(groups[first].astype(np.int32))]
+        found = pa.array(hashes.view(np.int64)).dictionary_encode()
+        numbers = found.indices.to_numpy()  # in the order of first occurrence
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+        columns = [found.dictionary, pa.array(np.bincount(numbers)), pa.array(groups[first].astype(np.int32))]
         return pa.RecordBatch.from_arrays(columns, ["token", "n", "ending"])
 
     counted = map_arrow(documents.select(text), count, "token bigint, n bigint, ending int")
@@ -162,6 +165,19 @@ def _windows(plan: Schedule, symbols: np.ndarray):
         yield lanes, fresh[lanes], inputs, places, step < size[lanes]
 
 
+def _choose(logits: np.ndarray, chosen: np.ndarray, learning: bool) -> np.ndarray:
+    """Log-probability of the ``chosen`` row in each column; for ``learning``, ``logits`` become the loss gradients."""
+    at = chosen, np.arange(len(chosen))
+    logits -= logits.max(axis=0)
+    found = logits[at]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=0)
+    if learning:
+        logits /= total
+        logits[at] -= 1
+    return found - np.log(total)
+
+
 class LanguageModel:
     """Weights of the network, and log-probabilities of token sequences."""
 
@@ -171,10 +187,9 @@ class LanguageModel:
         mass = np.append(np.add.reduceat(np.append(vocabulary.counts[:own], 0), np.minimum(vocabulary.edges[:-1], own)), vocabulary.rest)
         mass[:CLASSES][np.diff(vocabulary.edges) == 0] = 0
         self.out = {
-            "classes": np.zeros((2 * CLASSES, units), "f4"),
-            "class_bias": np.log(np.maximum(mass, 1e-9)).astype("f4")[:, None],
-            "words": np.zeros((own, units), "f4"),
-            "word_bias": np.log(vocabulary.counts[:own] + 0.1).astype("f4")[:, None],
+            # The last column is the bias.
+            "classes": np.pad(np.log(np.maximum(mass, 1e-9)).astype("f4")[:, None], ((0, 0), (units, 0))),
+            "words": np.pad(np.log(vocabulary.counts[:own] + 0.1).astype("f4")[:, None], ((0, 0), (units, 0))),
         }
 
     def symbols(self, places: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -192,33 +207,36 @@ class LanguageModel:
         kind = np.where(frequent, self.vocabulary.class_of[np.minimum(wanted, own - 1)], CLASSES + wanted - own)
         # In the order of their classes, the symbols of a class are a slice.
         order = np.argsort(kind.astype(np.uint8), kind="stable")
-        kind, wanted, state = kind[order], wanted[order], np.take(state, order, axis=1)
+        kind, wanted, units = kind[order], wanted[order], len(state)
+        inputs = np.ones((units + 1, len(order)), "f4")  # the last row meets the bias
+        np.take(state, order, axis=1, out=inputs[:units], mode="clip")
         limits = np.searchsorted(kind, np.arange(CLASSES + 1))
-        shares = gru.softmax(out["classes"] @ state + out["class_bias"])
-        every = np.arange(len(wanted))
-        found = np.log(shares[kind, every] + 1e-30)
-        if grads is not None:
-            shares[kind, every] -= 1
-            back = out["classes"].T @ shares
-            grads["classes"], grads["class_bias"] = shares @ state.T, shares.sum(axis=1, keepdims=True)
-            grads["words"], grads["word_bias"] = np.zeros_like(out["words"]), np.zeros_like(out["word_bias"])
-        for k in range(CLASSES):
-            some = slice(limits[k], limits[k + 1])
-            if some.start == some.stop:
-                continue
-            words, here = slice(edges[k], edges[k + 1]), state[:, some]
-            shares = gru.softmax(out["words"][words] @ here + out["word_bias"][words])
-            picked = wanted[some] - edges[k], every[: some.stop - some.start]
-            found[some] += np.log(shares[picked] + 1e-30)
-            if grads is not None:
-                shares[picked] -= 1
-                back[:, some] += out["words"][words].T @ shares
-                grads["words"][words], grads["word_bias"][words] = shares @ here.T, shares.sum(axis=1, keepdims=True)
+        found, learning = np.empty(len(order), "f4"), grads is not None
+        if learning:
+            back = np.empty_like(state)
+            grads["classes"], grads["words"] = np.zeros_like(out["classes"]), np.zeros_like(out["words"])
+        for start in range(0, len(order), BLOCK):
+            some = slice(start, start + BLOCK)
+            shares = out["classes"] @ inputs[:, some]
+            found[some] = _choose(shares, kind[some], learning)
+            if learning:
+                back[:, some] = out["classes"][:, :units].T @ shares
+                grads["classes"] += shares @ inputs[:, some].T
+        for k in np.flatnonzero(np.diff(limits)):
+            some, words = slice(limits[k], limits[k + 1]), slice(edges[k], edges[k + 1])
+            weights, here = out["words"][words], inputs[:, some]
+            shares = weights @ here
+            found[some] += _choose(shares, wanted[some] - edges[k], learning)
+            if learning:
+                back[:, some] += weights[:, :units].T @ shares
+                np.matmul(shares, here.T, out=grads["words"][words])
         logs = np.empty_like(found)
         logs[order] = found
-        if grads is not None:
-            back = np.take(back, np.argsort(order), axis=1)
-        return logs if grads is None else (logs, back)
+        if not learning:
+            return logs
+        onto = np.empty_like(back)
+        onto[:, order] = back
+        return logs, onto
 
     def weights(self) -> dict[str, np.ndarray]:
         return {f"layer.{k}": w for k, w in self.layer.items()} | self.out
@@ -247,13 +265,13 @@ class LanguageModel:
         state = np.zeros((units, plan.begin.shape[1]), "f4")
         for active, fresh, inputs, places, real in _windows(plan, symbols):
             begin = np.where(fresh, 0, state[:, active]).astype("f4")
-            states, tape = gru.unroll(self.layer, inputs, begin)
+            states, tape = gru.unroll_lanes(self.layer, inputs, begin)
             grads: dict[str, np.ndarray] = {}
             flat = states[1:].transpose(1, 0, 2)[:, real]
             _, back = self._judge(flat, symbols[places[real]], grads)
-            onto = np.zeros((units, *real.shape), "f4")
-            onto[:, real] = back
-            grads |= {f"layer.{k}": g for k, g in gru.gradients(self.layer, inputs, states, tape, onto.transpose(1, 0, 2)).items()}
+            onto = np.zeros((STEPS, units, len(active)), "f4")
+            onto.transpose(1, 0, 2)[:, real] = back
+            grads |= {f"layer.{k}": g for k, g in gru.lane_gradients(self.layer, inputs, states, tape, onto).items()}
             adam.update({k: g / float(real.sum()) for k, g in grads.items()}, rate=rate)
             state[:, active] = states[-1]
 
